@@ -72,6 +72,16 @@ class MailStore:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
+    def appended(
+        self, spark: SparkSession, name: str, schema: StructType | None = None, prefix: str = ""
+    ) -> DataFrame:
+        """Rows appended under the root (not the seed), from batches whose id starts with ``prefix``."""
+        schema = schema or schemas.TABLES[name]
+        paths = [f"{self.root}/{name}/batch={b}" for b in self._batches(spark, name) if b.startswith(prefix)]
+        if not paths:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+
     def read_batch(self, spark: SparkSession, name: str, batch_id: str, schema: StructType | None = None) -> DataFrame:
         """Only the rows one batch appended to table ``name``."""
         schema = schema or schemas.TABLES.get(name)
