@@ -37,24 +37,32 @@ ADDRESS_PATTERN = (
     + r"\r\n)*"
 )
 
+# A necessary condition for any grammar match: white space, an optional '<',
+# then local@label.  Checked first because it runs in linear time, while the
+# grammar itself backtracks quadratically over long runs of name characters.
+ANCHOR_PATTERN = WHITE_SPACE + r"<?[a-zA-Z0-9_.+\-]+@[a-zA-Z0-9\-]+\.[a-zA-Z0-9\-.]"
+
 # Any address-looking token, with or without a name in front; used by the
 # extended extraction to find the bare addresses the default grammar misses.
 BARE_ADDRESS_PATTERN = r"([a-zA-Z0-9_.+\-]+@([a-zA-Z0-9\-]+\.[a-zA-Z0-9\-.]+))"
 
 
+MATCH_TYPE = "array<struct<name:string,email_address:string,host_name:string>>"
+
+
 def address_matches(field: Column) -> Column:
     """``array<struct<name, email_address, host_name>>`` of default-grammar matches.
 
-    Fields without an '@' cannot match and skip the regex entirely, which
-    keeps long address-free headers from backtracking.  An unmatched name
-    group comes back as '' and becomes NULL.
+    Fields that cannot match (no '@', or no address after white space) skip
+    the grammar entirely, which keeps long address-free headers from
+    backtracking.  An unmatched name group comes back as '' and becomes NULL.
     """
-    guarded = F.when(F.instr(field, "@") > 0, field)
+    guarded = F.when((F.instr(field, "@") > 0) & field.rlike(ANCHOR_PATTERN), field)
     pattern = F.lit(ADDRESS_PATTERN)
     names = F.regexp_extract_all(guarded, pattern, F.lit(1))
     emails = F.regexp_extract_all(guarded, pattern, F.lit(2))
     hosts = F.regexp_extract_all(guarded, pattern, F.lit(3))
-    return F.transform(
+    matches = F.transform(
         emails,
         lambda email, i: F.struct(
             F.nullif(names[i], F.lit("")).alias("name"),
@@ -62,6 +70,7 @@ def address_matches(field: Column) -> Column:
             hosts[i].alias("host_name"),
         ),
     )
+    return F.coalesce(matches, F.array().cast(MATCH_TYPE))
 
 
 def bare_addresses(field: Column) -> Column:
