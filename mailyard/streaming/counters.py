@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from mailyard.functions.addresses import address_matches
 from mailyard.functions.dates import month_start
@@ -52,7 +52,9 @@ def _write_epoch(df: DataFrame, folder: str, epoch: int) -> None:
 
 # -- messages per folder and delivery month -------------------------------------
 
-MONTH_COUNTS = StructType.fromDDL("mailbox string, month date, n_messages bigint")
+MONTH_COUNTS = StructType(
+    [StructField("mailbox", StringType()), StructField("month", DateType()), StructField("n_messages", LongType())]
+)
 
 
 def mailbox_month_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -88,7 +90,13 @@ def stream_mailbox_month_counts(
 
 # -- messages per sender host ---------------------------------------------------
 
-HOST_COUNTS = StructType.fromDDL("host_name string, n_messages bigint, first_seen timestamp")
+HOST_COUNTS = StructType(
+    [
+        StructField("host_name", StringType()),
+        StructField("n_messages", LongType()),
+        StructField("first_seen", TimestampType()),
+    ]
+)
 
 
 def _sender_hosts(first_seen: DataFrame) -> DataFrame:
@@ -131,8 +139,8 @@ def stream_sender_host_counts(
 
 # -- first sighting of unregistered sender hosts -------------------------------
 
-ALERTS = StructType.fromDDL("host_name string, alerted_at timestamp")
-ALERTS_BY_EPOCH = StructType.fromDDL("host_name string, alerted_at timestamp, epoch long")
+ALERTS = StructType([StructField("host_name", StringType()), StructField("alerted_at", TimestampType())])
+ALERTS_BY_EPOCH = StructType([*ALERTS.fields, StructField("epoch", LongType())])
 
 
 def stream_new_host_alerts(
