@@ -4,8 +4,9 @@ Alternates the Large-Star and Small-Star rounds of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (SoCC 2014), which converge
 in O(log^2 n) rounds; each round is a partial ``min`` aggregate per node
 and one join, so a node of huge degree is handled by map-side combining and
-adaptive skew splitting, never collected into one task.  Lineage is cut
-with reliable ``checkpoint()`` every round (the folder the session names in
+adaptive skew splitting, never collected into one task.  Each round is
+one job that writes the new edge set with a reliable ``checkpoint()``
+and one exact comparison with the previous set; the checkpoint cuts lineage (the folder the session names in
 ``spark.checkpoint.dir``), so lost executors recompute at most one round.
 
 Nodes may be of any orderable type (strings, numbers, structs); each
@@ -55,13 +56,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     ensure_checkpoint_dir(spark)
     current = edges.select("a", "b").filter(F.col("a") != F.col("b")).distinct().checkpoint()
     for _ in range(max_rounds):
-        after_large = _large_star(current).checkpoint()
-        after_small = _small_star(after_large).checkpoint()
+        updated = _small_star(_large_star(current)).checkpoint()
+        old = current.select("a", "b", F.lit(True).alias("_old"))
+        new = updated.select("a", "b", F.lit(True).alias("_new"))
         changed = (
-            after_small.join(current, ["a", "b"], "left_anti").limit(1).count()
-            + current.join(after_small, ["a", "b"], "left_anti").limit(1).count()
+            old.join(new, ["a", "b"], "full_outer")
+            .filter(F.col("_old").isNull() | F.col("_new").isNull())
+            .limit(1)
+            .count()
         )
-        current = after_small
+        current = updated
         if changed == 0:
             break
     else:

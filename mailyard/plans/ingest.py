@@ -384,17 +384,19 @@ def dedupe_messages(spark: SparkSession, root: str, out: str | None = None) -> D
     """Write the message table with one row per key to a new folder and return it.
 
     The compacted copy goes to ``out`` (default: a fresh run folder), never
-    over the table being read.
+    over the table being read.  Columns come key first.
     """
     out = out or new_run_dir(spark, "dedupe_messages") + "/stored_messages"
-    columns = schemas.STORED_MESSAGES.fieldNames()
+    columns = [c for c in schemas.SYNCED_MESSAGES.fieldNames() if c != "sent_ts"]
     distinct_messages(inputs.stored_messages(spark, root), *[c for c in columns if c not in MESSAGE_KEY]).select(
         *columns
     ).write.mode("errorifexists").parquet(out)
-    return spark.read.schema(schemas.STORED_MESSAGES).parquet(out)
+    return spark.read.schema(schemas.STORED_MESSAGES).parquet(out).select(*columns)
 
 
-DEDUPE_MESSAGES_SQL = "SELECT DISTINCT * FROM stored_messages"
+DEDUPE_MESSAGES_SQL = """
+SELECT DISTINCT uid, mailbox, to_raw, from_raw, subject, cc_raw, sent, received, body FROM stored_messages
+"""
 
 
 def dedupe_addresses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

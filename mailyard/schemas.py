@@ -37,9 +37,17 @@ STORED_MESSAGES = _struct(
     ("body", StringType()),
 )
 
-# What a sync appends: the stored columns plus the parsed send time.
+# What a sync appends: the stored columns, key first, plus the parsed send time.
 SYNCED_MESSAGES = _struct(
-    *[(f.name, f.dataType) for f in STORED_MESSAGES.fields],
+    ("uid", LongType()),
+    ("mailbox", StringType()),
+    ("to_raw", StringType()),
+    ("from_raw", StringType()),
+    ("subject", StringType()),
+    ("cc_raw", StringType()),
+    ("sent", StringType()),
+    ("received", StringType()),
+    ("body", StringType()),
     ("sent_ts", TimestampType()),
 )
 
