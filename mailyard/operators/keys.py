@@ -4,11 +4,11 @@ A message is identified by ``(mailbox, uid)``: an IMAP UID is unique only
 inside one folder.  Replayed appends leave exact copies, so every report
 first reduces each table to one row per key; any copy stands for the rest.
 
-De-duplication is a hash aggregate with map-side partial aggregation, so a
-repeated key never ships more than once per map task.  Address rows are
-shuffled by their message key ``(mailbox, source_uid)``; the aggregate
-over the full address key accepts that partitioning, and so does the join
-to messages that follows, so they share one exchange.
+De-duplication shuffles rows by their message key and then drops exact
+copies with a hash aggregate inside each partition: one exchange, no sort,
+and the partitioning by ``(mailbox, uid)`` (``(mailbox, source_uid)`` for
+address rows) is the one the following join on the message key needs, so
+the join reuses it instead of shuffling again.
 """
 
 from __future__ import annotations
@@ -26,23 +26,27 @@ def clean_mailbox(mailbox: Column) -> Column:
 
 
 def distinct_messages(stored: DataFrame, *columns: str) -> DataFrame:
-    """One row per stored message key, with the requested columns."""
-    return stored.select(*MESSAGE_KEY, *columns).dropDuplicates(MESSAGE_KEY)
+    """One row per stored message key, with the requested columns.
 
+    Rows sharing a key are copies, so dropping exact duplicates leaves one
+    row per key.
+    """
+    return stored.select(*MESSAGE_KEY, *columns).repartition(*MESSAGE_KEY).distinct()
+
+
+def distinct_raw(raw: DataFrame) -> DataFrame:
+    """One row per raw message key, folder quotes removed, all columns kept.
 
-def raw_messages(raw: DataFrame, *columns: str) -> DataFrame:
-    """One row per raw message key, folder quotes removed."""
+    Rows sharing a key are promised to be copies, so exact duplicates are
+    dropped after shuffling by key.
+    """
     cleaned = raw.withColumn("mailbox", clean_mailbox(F.col("mailbox")))
-    return cleaned.select(*MESSAGE_KEY, *columns).dropDuplicates(MESSAGE_KEY)
+    return cleaned.repartition(*MESSAGE_KEY).distinct()
 
 
 def distinct_addresses(addresses: DataFrame, *columns: str) -> DataFrame:
     """One row per address match ``(mailbox, source_uid, source_field, pos)``."""
-    return (
-        addresses.select(*ADDRESS_KEY, *columns)
-        .repartition("mailbox", "source_uid")
-        .dropDuplicates(ADDRESS_KEY)
-    )
+    return addresses.select(*ADDRESS_KEY, *columns).repartition("mailbox", "source_uid").distinct()
 
 
 def belonging(addresses: DataFrame, messages: DataFrame, *message_columns: str) -> DataFrame:

@@ -104,7 +104,7 @@ def reply_threads(spark: SparkSession, root: str) -> DataFrame:
     raw = read_raw(spark, root).select(
         clean_mailbox(F.col("mailbox")).alias("mailbox"), "uid", header_block(F.col("content")).alias("h")
     )
-    msgs = raw.dropDuplicates(MESSAGE_KEY).select(
+    msgs = raw.repartition(*MESSAGE_KEY).distinct().select(
         "mailbox",
         "uid",
         angle_id(first_header(F.col("h"), "Message-ID")).alias("mid"),

@@ -23,7 +23,7 @@ from mailyard.operators.extract import extract_addresses_all as extract_all_matc
 from mailyard.operators.extract import extraction_stats as field_stats
 from mailyard.operators.fields import address_fields as unpivot_fields
 from mailyard.operators.fields import pending_fields as pending
-from mailyard.operators.keys import MESSAGE_KEY, clean_mailbox, distinct_addresses, distinct_messages
+from mailyard.operators.keys import MESSAGE_KEY, clean_mailbox, distinct_addresses, distinct_messages, distinct_raw
 from mailyard.operators.parse import parse_raw, reject_rows, stored_rows
 from mailyard.plans import inputs
 from mailyard.session import new_run_dir
@@ -164,8 +164,7 @@ FROM r GROUP BY 1, 2
 def parse_messages(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct raw message parsed into stored columns, or an error."""
     raw = read_raw(spark, root)
-    distinct = raw.withColumn("mailbox", clean_mailbox(F.col("mailbox"))).dropDuplicates(MESSAGE_KEY)
-    return parse_raw(distinct).select(*PARSED_ORDER)
+    return parse_raw(distinct_raw(raw)).select(*PARSED_ORDER)
 
 
 def parse_rejects(spark: SparkSession, root: str, store: MailStore | None = None) -> DataFrame:
@@ -184,9 +183,7 @@ def delivery_lag(spark: SparkSession, root: str) -> DataFrame:
     ``late`` above one day, ``future`` when the Date is more than an hour
     after delivery.  Messages without a readable Date are left out.
     """
-    parsed = parse_raw(
-        read_raw(spark, root).withColumn("mailbox", clean_mailbox(F.col("mailbox"))).dropDuplicates(MESSAGE_KEY)
-    )
+    parsed = parse_raw(distinct_raw(read_raw(spark, root)))
     dated = parsed.filter(F.col("sent_ts").isNotNull())
     lag = F.expr("(unix_micros(internal_ts) - unix_micros(sent_ts)) div 1000000")
     return dated.select(
@@ -293,12 +290,8 @@ def sync_batch(
     """
     stored = store.read(spark, "stored_messages", exclude_batch=batch_id)
     fresh = new_keys(raw, stored, date).select(*MESSAGE_KEY)
-    rows = (
-        since(raw, date)
-        .withColumn("mailbox", clean_mailbox(F.col("mailbox")))
-        .join(fresh, MESSAGE_KEY, "left_semi")
-        .dropDuplicates(MESSAGE_KEY)
-    )
+    candidates = since(raw, date).withColumn("mailbox", clean_mailbox(F.col("mailbox")))
+    rows = candidates.join(fresh, MESSAGE_KEY, "left_semi").distinct()
     parsed = parse_raw(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.append(stored_rows(parsed), "stored_messages", batch_id)
@@ -339,7 +332,7 @@ def retry_rejects(spark: SparkSession, root: str, store: MailStore | None = None
     stored = store.read(spark, "stored_messages").select(*MESSAGE_KEY)
     candidates = attempts.join(stored, MESSAGE_KEY, "left_anti")
     raw = read_raw(spark, root).withColumn("mailbox", clean_mailbox(F.col("mailbox")))
-    rows = raw.join(candidates.select(*MESSAGE_KEY), MESSAGE_KEY, "left_semi").dropDuplicates(MESSAGE_KEY)
+    rows = raw.join(candidates.select(*MESSAGE_KEY), MESSAGE_KEY, "left_semi").distinct()
     parsed = parse_raw(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.append(stored_rows(parsed), "stored_messages", batch)

@@ -21,7 +21,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailyard.functions.dates import month_start, month_text, year_text
+from mailyard.functions.dates import month_start, month_text, with_sent_timestamp, year_text
 from mailyard.operators.hosts import categories_as_of
 from mailyard.operators.keys import belonging
 from mailyard.plans import inputs
@@ -161,11 +161,21 @@ GROUP BY a.host_name
 # -- one category -------------------------------------------------------------
 
 def _category_rows(spark: SparkSession, root: str, category: str, *message_columns: str) -> DataFrame:
+    """Address rows on hosts of ``category`` with message columns.
+
+    The category filter and the registry join shrink the rows first; the
+    send time is parsed after the message join, only for rows that remain.
+    """
     hosts = inputs.mail_hosts(spark, root).filter(F.col("category") == category)
     rows = inputs.addresses(spark, root, columns=("email_address", "name", "host_name"))
     rows = rows.join(hosts.select("host_name", "category"), "host_name", "inner")
-    msgs = inputs.messages(spark, root, *message_columns)
-    return belonging(rows, msgs, *message_columns)
+    wanted = [c for c in message_columns if c != "sent_ts"]
+    if "sent_ts" in message_columns and "sent" not in wanted:
+        wanted.append("sent")
+    joined = belonging(rows, inputs.messages(spark, root, *wanted), *wanted)
+    if "sent_ts" in message_columns:
+        joined = with_sent_timestamp(joined)
+    return joined
 
 
 def category_messages(spark: SparkSession, root: str, category: str = RECRUITER) -> DataFrame:

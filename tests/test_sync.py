@@ -45,7 +45,9 @@ def test_sync_stores_new_messages_only(spark, seed, once):
     assert rows, "the seed has new mail"
     expected = rows_of(ingest.new_messages(spark, seed).select(*KEY))
     rejected = {(r["mailbox"], r["uid"]) for r in ingest.parse_rejects(spark, seed).collect()}
-    assert sorted((r[7], r[0]) for r in rows) == sorted(k for k in expected if k not in rejected)
+    names = schemas.SYNCED_MESSAGES.fieldNames()
+    keys = sorted((r[names.index("mailbox")], r[names.index("uid")]) for r in rows)
+    assert keys == sorted(k for k in expected if k not in rejected)
 
 
 def test_second_run_appends_nothing(spark, seed, once):
