@@ -52,14 +52,16 @@ def distinct_addresses(addresses: DataFrame, *columns: str) -> DataFrame:
 def belonging(addresses: DataFrame, messages: DataFrame, *message_columns: str) -> DataFrame:
     """Address rows of stored messages, with the requested message columns.
 
-    ``messages`` must already be one row per key (see ``distinct_messages``).
+    ``messages`` must already be one row per key (see ``distinct_messages``),
+    so an inner join on the key keeps each address row at most once.  An
+    inner join (rather than a semi join, which the optimizer would push below
+    the address de-duplication) lets both sides keep their partitioning by
+    message key, so the join adds no exchange of its own.
     """
     right = messages.select(
         F.col("mailbox"), F.col("uid").alias("source_uid"), *[F.col(c) for c in message_columns]
     )
-    if message_columns:
-        return addresses.join(right, ["mailbox", "source_uid"], "inner")
-    return addresses.join(right, ["mailbox", "source_uid"], "left_semi")
+    return addresses.join(right, ["mailbox", "source_uid"], "inner")
 
 
 def with_role(addresses: DataFrame, *roles: str) -> DataFrame:

@@ -60,8 +60,10 @@ FROM m LEFT JOIN a ON a.mailbox = m.mailbox AND a.source_uid = m.uid
 """
 
 
-def _registered_senders(spark: SparkSession, root: str, hosts: DataFrame) -> DataFrame:
-    senders = inputs.addresses(spark, root, "from")
+def _registered_senders(
+    spark: SparkSession, root: str, hosts: DataFrame, columns: tuple[str, ...] = ("email_address", "name", "host_name")
+) -> DataFrame:
+    senders = inputs.addresses(spark, root, "from", columns=columns)
     return senders.join(hosts.select("host_name", "category"), "host_name", "inner")
 
 
@@ -95,7 +97,7 @@ def uncategorized_host_counts(spark: SparkSession, root: str) -> DataFrame:
     count twice.  '??' and '' are categories and do not qualify.
     """
     hosts = inputs.mail_hosts(spark, root).filter(F.col("category").isNull())
-    rows = _registered_senders(spark, root, hosts)
+    rows = _registered_senders(spark, root, hosts, columns=("host_name",))
     msgs = inputs.messages(spark, root)
     counted = belonging(rows, msgs).groupBy("host_name").agg(F.count(F.lit(1)).alias("num_emails"))
     return counted.select(
@@ -139,7 +141,7 @@ ORDER BY h.host_name
 
 def unregistered_sender_counts(spark: SparkSession, root: str) -> DataFrame:
     """Sender hosts of stored mail missing from the registry, which category reports drop."""
-    senders = inputs.addresses(spark, root, "from")
+    senders = inputs.addresses(spark, root, "from", columns=("host_name",))
     unregistered = senders.join(inputs.mail_hosts(spark, root).select("host_name"), "host_name", "left_anti")
     rows = belonging(unregistered, inputs.messages(spark, root))
     return rows.groupBy("host_name").agg(
@@ -240,7 +242,7 @@ def contact_summary(spark: SparkSession, root: str, category: str = RECRUITER) -
 
 def category_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of stored sender rows per host category ('unregistered' when not in the registry)."""
-    senders = belonging(inputs.addresses(spark, root, "from"), inputs.messages(spark, root))
+    senders = belonging(inputs.addresses(spark, root, "from", columns=("host_name",)), inputs.messages(spark, root))
     hosts = inputs.mail_hosts(spark, root).select("host_name", "category", F.lit(True).alias("_reg"))
     labelled = senders.join(hosts, "host_name", "left").select(
         "host_name",
