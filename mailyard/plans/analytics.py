@@ -27,6 +27,7 @@ from mailyard.operators.components import connected_components
 from mailyard.operators.keys import MESSAGE_KEY, belonging, clean_mailbox
 from mailyard.operators.similarity import similar_pairs
 from mailyard.plans import inputs
+from mailyard.session import ensure_checkpoint_dir
 from mailyard.sources.raw import read_raw
 
 QUANTILES = [0.25, 0.5, 0.75, 0.95, 0.99]
@@ -193,9 +194,13 @@ def bulk_mail_classifier(
         F.concat_ws(" ", F.coalesce("subject", F.lit("")), F.coalesce("body", F.lit("")), F.coalesce("hosts", F.lit(""))).alias("text"),
         (F.col("mailbox") == folder).cast("double").alias("label"),
     )
-    stages = _text_features("text", "tf", 1 << 18) + [
+    # Training passes over the data many times; materialise it once (a
+    # reliable checkpoint, so a lost executor does not redo the joins).
+    ensure_checkpoint_dir(spark)
+    data = data.checkpoint()
+    stages = _text_features("text", "tf", 1 << 16) + [
         IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01),
     ]
     model = Pipeline(stages=stages).fit(data)
     scored = model.transform(data.filter(F.col("label") == 0.0))
@@ -228,6 +233,8 @@ def host_category_classifier(spark: SparkSession, root: str, min_confidence: flo
     )
     hosts = inputs.mail_hosts(spark, root)
     labelled_hosts = hosts.filter(F.col("category").isNotNull() & (F.col("category") != "??"))
+    ensure_checkpoint_dir(spark)
+    per_host = per_host.checkpoint()
     train = per_host.join(labelled_hosts, "host_name")
     indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="skip").fit(train)
     model = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial").fit(indexer.transform(train))
