@@ -407,9 +407,25 @@ def top_senders_per_month(spark: SparkSession, root: str, k: int = 5) -> DataFra
     counts = rows.groupBy("month", "email_address").agg(
         F.count_distinct("mailbox", "source_uid").alias("n_messages")
     )
-    w = Window.partitionBy("month").orderBy(F.col("n_messages").desc(), F.col("email_address").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.filter(F.col("rank") <= k).select("month", "rank", "email_address", "n_messages")
+    return top_k_per_group(counts, "month", [F.col("n_messages").desc(), F.col("email_address").asc()], k).select(
+        "month", "rank", "email_address", "n_messages"
+    )
+
+
+def top_k_per_group(df: DataFrame, group: str, order: list, k: int, buckets: int = 64) -> DataFrame:
+    """Exact top ``k`` rows per ``group`` by ``order``, adding ``rank`` (1 = first).
+
+    Two stages, so one huge group is never sorted whole in one task: rows are
+    ranked within (group, hash bucket) and only each bucket's first ``k``
+    survive; the group's overall top ``k`` is always among those survivors,
+    which are ranked again per group.  ``order`` must be a total order.
+    """
+    bucket = F.abs(F.xxhash64(*[c for c in df.columns if c != group])) % buckets
+    staged = df.withColumn("_bucket", bucket)
+    local = Window.partitionBy(group, "_bucket").orderBy(*order)
+    survivors = staged.withColumn("_r", F.row_number().over(local)).filter(F.col("_r") <= k).drop("_r", "_bucket")
+    overall = Window.partitionBy(group).orderBy(*order)
+    return survivors.withColumn("rank", F.row_number().over(overall).cast("int")).filter(F.col("rank") <= k)
 
 
 # -- people -------------------------------------------------------------------

@@ -259,3 +259,20 @@ def test_uid_collisions_on_archive(spark, sf001):
     rows = ingest.uid_collisions(spark, sf001).collect()
     assert rows and all(r["n_mailboxes"] == len(r["mailboxes"]) >= 2 for r in rows)
     assert all(r["mailboxes"] == sorted(r["mailboxes"]) for r in rows)
+
+
+def test_two_stage_top_k_equals_single_window(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rng = random.Random(11)
+    rows = [(g if rng.random() < 0.7 else "hot", f"a{rng.randrange(400)}", rng.randrange(6)) for g in "abcde" for _ in range(300)]
+    df = spark.createDataFrame(rows, "g string, who string, n int").dropDuplicates(["g", "who"])
+    order = [F.col("n").desc(), F.col("who").asc()]
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order)).cast("int")).filter(
+        F.col("rank") <= 7
+    )
+    got = reports.top_k_per_group(df, "g", order, 7, buckets=8)
+    assert rows_of(got.select("g", "who", "n", "rank")) == rows_of(want.select("g", "who", "n", "rank"))
