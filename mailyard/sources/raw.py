@@ -48,6 +48,12 @@ def read_eml_export(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def mailboxes(raw: DataFrame) -> DataFrame:
+    """Distinct folder names present in raw mail, quotes stripped, empty names skipped."""
+    names = raw.select(clean_mailbox(F.col("mailbox")).alias("mailbox"))
+    return names.filter(F.col("mailbox") != "").distinct()
+
+
 def raw_scan(raw: DataFrame) -> DataFrame:
     """Every raw row, repeats kept, folder quotes removed, with its byte size."""
     return raw.select(

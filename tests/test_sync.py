@@ -164,3 +164,40 @@ def test_stream_new_host_alerts_once(spark, seed, raw_parts, tmp_path):
     registered = {r[0] for r in spark.read.parquet(f"{seed}/mail_hosts.parquet").select("host_name").collect()}
     hosts = {r["host_name"] for r in result.collect()}
     assert hosts and not hosts & registered
+
+
+def test_pending_extraction_appends_once(spark, sf001, tmp_path):
+    store = MailStore(str(tmp_path / "store"), sf001)
+    first = ingest.process_pending_addresses(spark, sf001, store=store)
+    pending = ingest.pending_fields(spark, sf001)
+    assert rows_of(first) == rows_of(extract_addresses(pending))
+    runs = spark.read.parquet(f"{store.root}/extraction_runs")
+    stats = {r["field_name"]: (r["rows_scanned"], r["inserted"]) for r in runs.collect()}
+    assert sum(v[1] for v in stats.values()) == first.count()
+    second = ingest.process_pending_addresses(spark, sf001, store=store)
+    assert second.count() == 0
+
+
+def test_retry_rejects_stores_or_logs_again(spark, sf001, tmp_path):
+    store = MailStore(str(tmp_path / "store"), sf001)
+    out = ingest.retry_rejects(spark, sf001, store=store).collect()
+    stored = {(r["mailbox"], r["uid"]) for r in out if r["stored"]}
+    failing = {(r["mailbox"], r["uid"]) for r in out if not r["stored"]}
+    assert all(r["error"] is None for r in out if r["stored"])
+    assert all(r["error"] in ("empty message", "unknown charset") for r in out if not r["stored"])
+    appended = {(r["mailbox"], r["uid"]) for r in store.appended(spark, "stored_messages").collect()}
+    logged = {(r["mailbox"], r["uid"]) for r in store.appended(spark, "reject_log").collect()}
+    assert appended == stored and logged == failing
+    again = ingest.retry_rejects(spark, sf001, store=store).collect()
+    assert {(r["mailbox"], r["uid"]) for r in again} == failing
+
+
+def test_compaction_writes_new_table(spark, sf001, tmp_path):
+    out = str(tmp_path / "compacted")
+    df = ingest.dedupe_messages(spark, sf001, out=out)
+    raw = spark.read.parquet(f"{sf001}/stored_messages.parquet")
+    assert df.count() == raw.select("mailbox", "uid").distinct().count()
+    assert df.columns[:2] == ["uid", "mailbox"]
+    addresses = ingest.dedupe_addresses(spark, sf001, out=str(tmp_path / "a"))
+    keys = ["mailbox", "source_uid", "source_field", "pos"]
+    assert addresses.count() == spark.read.parquet(f"{sf001}/mail_addresses.parquet").select(*keys).distinct().count()
