@@ -35,8 +35,13 @@ QUANTILES = [0.25, 0.5, 0.75, 0.95, 0.99]
 
 # -- sketches -----------------------------------------------------------------
 
-def approx_distinct_senders_per_month(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct From addresses per sending month (HyperLogLog++)."""
+def approx_distinct_senders_per_month(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
+    """Approximate distinct From addresses per sending month (HyperLogLog++).
+
+    A relative standard deviation of 2% keeps a month outside 5% error at
+    2.5 sigma (about 1% of months) and outside 15% practically never, with a
+    quarter of the sketch memory and merge work of a 1% sketch.
+    """
     msgs = inputs.messages(spark, root, "sent_ts").select(
         "mailbox", F.col("uid").alias("source_uid"), month_start(F.col("sent_ts")).alias("month")
     )
