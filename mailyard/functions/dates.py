@@ -12,7 +12,7 @@ collapse to one space::
 
 Anything else, out-of-range fields (hour 24, second 60, 30 February, zone
 minutes 60) and empty or NULL text give NULL.  Everything is built from
-built-in functions, so it stays in whole-stage code generation.
+built-in functions and runs in the JVM; no Python is involved.
 """
 
 from __future__ import annotations
@@ -52,10 +52,6 @@ def _clean(text: Column) -> Column:
     return F.trim(F.regexp_replace(no_comments, r"\s+", " "))
 
 
-def _group(text: Column, idx: int) -> Column:
-    return F.nullif(F.regexp_extract(text, _DATE_PATTERN, idx), F.lit(""))
-
-
 def _zone_seconds(zone: Column) -> Column:
     numeric = zone.rlike(r"^[+-]\d{4}$")
     hh = F.substring(zone, 2, 2).cast("int")
@@ -96,26 +92,43 @@ def _instant(parts: Column) -> Column:
     return F.when(in_range & offset.isNotNull(), instant).cast("timestamp")
 
 
-def with_sent_timestamp(df: DataFrame, source: str = "sent", target: str = "sent_ts") -> DataFrame:
-    """Add ``target``: the UTC instant of the raw Date text in ``source``.
+_FIELDS = ["day", "mon", "year", "hh", "mi", "ss", "zone"]
+
+# A readable date is rewritten to its seven fields joined by '|'; unmatched
+# text comes back unchanged, which is how a failed match is recognised.
+_FIELDS_AS_TEXT = "|".join(f"${i + 1}" for i in range(len(_FIELDS)))
+
+
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable."""
+    return F.transform(F.array(value), body)[0]
+
+
+def sent_timestamp(sent: Column) -> Column:
+    """The UTC instant of a raw ``Date`` header value, NULL when unreadable.
 
-    Built as three narrow projections (clean the text, match it once, build
-    the instant from the matched fields) so each regex runs once per row and
-    the generated code stays small; the optimizer keeps the expensive steps
-    apart instead of inlining them into every use.
+    Three regex passes clean the text, one anchored ``regexp_replace``
+    matches it and lays out its fields, and every intermediate value is bound
+    once to a lambda variable, so the expression stays small wherever the
+    optimizer copies it (for example into a pushed-down filter).
     """
-    clean_col = f"__{target}_text"
-    parts_col = f"__{target}_parts"
-    names = ["day", "mon", "year", "hh", "mi", "ss", "zone"]
-    staged = df.withColumn(clean_col, _clean(F.col(source)))
-    staged = staged.withColumn(
-        parts_col,
-        F.struct(*[_group(F.col(clean_col), i + 1).alias(n) for i, n in enumerate(names)]),
-    )
-    staged = staged.withColumn(
-        parts_col, F.col(parts_col).withField("offset", _zone_seconds(F.col(parts_col)["zone"]))
-    )
-    return staged.withColumn(target, _instant(F.col(parts_col))).drop(clean_col, parts_col)
+
+    def from_text(text: Column) -> Column:
+        def from_layout(layout: Column) -> Column:
+            fields = F.when(layout != text, F.split(layout, r"\|"))
+            return _let(
+                F.struct(*[F.nullif(fields[i], F.lit("")).alias(n) for i, n in enumerate(_FIELDS)]),
+                lambda g: _let(_zone_seconds(g["zone"]), lambda offset: _instant(g.withField("offset", offset))),
+            )
+
+        return _let(F.regexp_replace(text, _DATE_PATTERN, _FIELDS_AS_TEXT), from_layout)
+
+    return _let(_clean(sent), from_text)
+
+
+def with_sent_timestamp(df: DataFrame, source: str = "sent", target: str = "sent_ts") -> DataFrame:
+    """Add ``target``: the UTC instant of the raw Date text in ``source``."""
+    return df.withColumn(target, sent_timestamp(F.col(source)))
 
 
 def utc_date(ts: Column) -> Column:
