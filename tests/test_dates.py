@@ -78,3 +78,52 @@ def test_independent_of_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert row["s"] == calendar.timegm((2015, 4, 1, 6, 30, 0))
     assert str(row["m"]) == "2015-04-01"
+
+
+def _expected(day, month, year_text, hh, mi, ss, zone):
+    """The same rules computed directly in Python, as an independent check."""
+    from datetime import timedelta, timezone
+
+    year = int(year_text)
+    if len(year_text) == 2:
+        year += 2000 if year < 50 else 1900
+    offsets = {"UT": 0, "GMT": 0, "Z": 0, "EST": -5, "EDT": -4, "CST": -6, "CDT": -5,
+               "MST": -7, "MDT": -6, "PST": -8, "PDT": -7}
+    if zone[0] in "+-":
+        minutes = int(zone[1:3]) * 60 + int(zone[3:5])
+        offset = timedelta(minutes=minutes if zone[0] == "+" else -minutes)
+    else:
+        offset = timedelta(hours=offsets[zone.upper()])
+    try:
+        local = datetime(year, month, day, hh, mi, ss or 0, tzinfo=timezone(offset))
+    except ValueError:
+        return None
+    return local.astimezone(timezone.utc).replace(tzinfo=None)
+
+
+def test_random_dates_against_direct_computation(spark):
+    import random
+
+    rng = random.Random(99)
+    months = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+    zones = ["+0000", "-0700", "+0530", "-1130", "+1400", "GMT", "UT", "Z", "est", "EDT", "CST", "cdt", "MST",
+             "MDT", "PST", "PDT"]
+    cases = []
+    for _ in range(1500):
+        day, month = rng.randint(1, 31), rng.randint(1, 12)
+        year_text = rng.choice([str(rng.randint(1970, 2030)), f"{rng.randint(0, 99):02d}"])
+        hh, mi = rng.randint(0, 23), rng.randint(0, 59)
+        ss = rng.choice([None, rng.randint(0, 59)])
+        zone = rng.choice(zones)
+        mon = rng.choice([months[month - 1], months[month - 1].upper(), months[month - 1].lower()])
+        text = f"{day} {mon} {year_text} {hh:02d}:{mi:02d}" + (f":{ss:02d}" if ss is not None else "") + f" {zone}"
+        if rng.random() < 0.5:
+            text = rng.choice(["Mon", "Tue", "wed", "THU", "Fri", "Sat", "Sun"]) + ", " + text
+        if rng.random() < 0.3:
+            text = text.replace(" ", "  ") + " (comment)"
+        cases.append((text, _expected(day, month, year_text, hh, mi, ss, zone)))
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "i int, sent string")
+    got = {r["i"]: r["ts"] for r in with_sent_timestamp(df).select(
+        "i", F.date_format("sent_ts", "yyyy-MM-dd HH:mm:ss").alias("ts")).collect()}
+    for i, (text, want) in enumerate(cases):
+        assert got[i] == (want.strftime("%Y-%m-%d %H:%M:%S") if want else None), text
