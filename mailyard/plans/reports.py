@@ -461,3 +461,164 @@ def category_as_of_message(spark: SparkSession, root: str) -> DataFrame:
     )
     edits = read_table(spark, root, "host_label_edits")
     return categories_as_of(rows, edits)
+
+
+# -- reference SQL for the date-dependent reports (DuckDB) ----------------------
+
+# Distinct stored messages with the UTC send time read from the raw Date text by
+# the same rules as the JVM reader: comments dropped, white space collapsed,
+# optional weekday, day, month abbreviation, 2/3/4-digit year, hh:mm[:ss], zone.
+DATED_MESSAGES_CTE = r"""
+dm0 AS (SELECT DISTINCT mailbox, uid, to_raw, from_raw, subject, cc_raw, sent, received, body FROM stored_messages),
+dm1 AS (
+  SELECT *, regexp_extract(
+      trim(regexp_replace(regexp_replace(regexp_replace(coalesce(sent, ''),
+           '\([^()]*\)', ' ', 'g'), '\([^()]*\)', ' ', 'g'), '\s+', ' ', 'g')),
+      '^(?:(?i:mon|tue|wed|thu|fri|sat|sun) ?, ?)?(\d{1,2}) ([A-Za-z]{3}) (\d{2,4}) (\d{1,2}):(\d{2})(?::(\d{2}))? ([+-]\d{4}|[A-Za-z]+)$',
+      ['d', 'mon', 'y', 'hh', 'mi', 'ss', 'z']) AS p
+  FROM dm0
+),
+dm2 AS (
+  SELECT *,
+    TRY_CAST(nullif(p.d, '') AS INTEGER) AS d_,
+    nullif(list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], lower(p.mon)), 0) AS mo_,
+    CASE WHEN p.y = '' THEN NULL
+         WHEN length(p.y) = 4 THEN TRY_CAST(p.y AS INTEGER)
+         WHEN length(p.y) = 3 THEN TRY_CAST(p.y AS INTEGER) + 1900
+         WHEN TRY_CAST(p.y AS INTEGER) < 50 THEN TRY_CAST(p.y AS INTEGER) + 2000
+         ELSE TRY_CAST(p.y AS INTEGER) + 1900 END AS y_,
+    TRY_CAST(nullif(p.hh, '') AS INTEGER) AS hh_,
+    TRY_CAST(nullif(p.mi, '') AS INTEGER) AS mi_,
+    coalesce(TRY_CAST(nullif(p.ss, '') AS INTEGER), 0) AS ss_,
+    CASE WHEN regexp_matches(p.z, '^[+-][0-9]{4}$') THEN
+           CASE WHEN TRY_CAST(substr(p.z, 4, 2) AS INTEGER) < 60 THEN
+             (CASE WHEN substr(p.z, 1, 1) = '-' THEN -1 ELSE 1 END)
+             * (TRY_CAST(substr(p.z, 2, 2) AS INTEGER) * 3600 + TRY_CAST(substr(p.z, 4, 2) AS INTEGER) * 60) END
+         ELSE CASE upper(p.z) WHEN 'UT' THEN 0 WHEN 'GMT' THEN 0 WHEN 'Z' THEN 0
+              WHEN 'EST' THEN -18000 WHEN 'EDT' THEN -14400 WHEN 'CST' THEN -21600 WHEN 'CDT' THEN -18000
+              WHEN 'MST' THEN -25200 WHEN 'MDT' THEN -21600 WHEN 'PST' THEN -28800 WHEN 'PDT' THEN -25200 END
+    END AS off_
+  FROM dm1
+),
+dated_messages AS (
+  SELECT mailbox, uid, to_raw, from_raw, subject, cc_raw, sent, received, body,
+    CASE WHEN hh_ <= 23 AND mi_ <= 59 AND ss_ <= 59 AND off_ IS NOT NULL
+         THEN try(make_timestamp(y_, mo_, d_, hh_, mi_, ss_)) - to_seconds(off_) END AS sent_ts
+  FROM dm2
+)"""
+
+SENT_TIMESTAMPS_SQL = "WITH " + DATED_MESSAGES_CTE + "\nSELECT mailbox, uid, sent, sent_ts FROM dated_messages"
+
+UNPARSEABLE_DATES_SQL = (
+    "WITH " + DATED_MESSAGES_CTE + "\nSELECT sent, count(*) AS n_messages FROM dated_messages "
+    "WHERE sent_ts IS NULL GROUP BY sent"
+)
+
+SENT_YEAR_AUDIT_SQL = (
+    "WITH " + DATED_MESSAGES_CTE + "\nSELECT mailbox, uid, sent, strftime(sent_ts, '%Y') AS sent_year, "
+    "strftime(current_timestamp AT TIME ZONE 'UTC', '%Y') AS current_year FROM dated_messages"
+)
+
+MONTHLY_VOLUME_BY_MAILBOX_SQL = (
+    "WITH " + DATED_MESSAGES_CTE + "\nSELECT mailbox, CAST(date_trunc('month', sent_ts) AS DATE) AS month, "
+    "count(*) AS n_messages, sum(length(body)) AS body_chars FROM dated_messages GROUP BY 1, 2"
+)
+
+CATEGORY_MESSAGES_SQL = "WITH " + DATED_MESSAGES_CTE + """,
+a AS (SELECT DISTINCT * FROM mail_addresses)
+SELECT h.category, a.source_uid, a.name, a.email_address, m.subject, m.mailbox, m.sent,
+       strftime(m.sent_ts, '%Y') AS year, strftime(m.sent_ts, '%m') AS month, m.body
+FROM a JOIN dated_messages m ON a.mailbox = m.mailbox AND a.source_uid = m.uid
+JOIN mail_hosts h ON h.host_name = a.host_name
+WHERE h.category = 'recruiter'
+ORDER BY year DESC, month DESC
+"""
+
+CATEGORY_MONTHLY_COUNTS_SQL = "WITH " + DATED_MESSAGES_CTE + """,
+a AS (SELECT DISTINCT * FROM mail_addresses)
+SELECT a.email_address, strftime(m.sent_ts, '%Y') AS year, strftime(m.sent_ts, '%m') AS month,
+       count(DISTINCT (a.mailbox, a.source_uid)) AS num_emails
+FROM a JOIN dated_messages m ON a.mailbox = m.mailbox AND a.source_uid = m.uid
+JOIN mail_hosts h ON h.host_name = a.host_name
+WHERE h.category = 'recruiter'
+GROUP BY 1, 2, 3
+ORDER BY year DESC, month DESC
+"""
+
+MONTHLY_VOLUME_BY_CATEGORY_SQL = "WITH " + DATED_MESSAGES_CTE + """,
+a AS (SELECT DISTINCT mailbox, source_uid, source_field, pos, host_name FROM mail_addresses WHERE source_field = 'from'),
+c AS (
+  SELECT m.mailbox, m.uid, CAST(date_trunc('month', m.sent_ts) AS DATE) AS month,
+         CASE WHEN a.source_uid IS NULL THEN 'no sender'
+              WHEN h.host_name IS NULL THEN 'unregistered'
+              ELSE h.category END AS category
+  FROM dated_messages m
+  LEFT JOIN a ON a.mailbox = m.mailbox AND a.source_uid = m.uid
+  LEFT JOIN mail_hosts h ON h.host_name = a.host_name
+)
+SELECT category, month, count(DISTINCT (mailbox, uid)) AS n_messages FROM c GROUP BY 1, 2
+"""
+
+TOP_SENDERS_PER_MONTH_SQL = "WITH " + DATED_MESSAGES_CTE + """,
+a AS (SELECT DISTINCT mailbox, source_uid, source_field, pos, email_address FROM mail_addresses WHERE source_field = 'from'),
+c AS (
+  SELECT CAST(date_trunc('month', m.sent_ts) AS DATE) AS month, a.email_address,
+         count(DISTINCT (a.mailbox, a.source_uid)) AS n_messages
+  FROM a JOIN dated_messages m ON a.mailbox = m.mailbox AND a.source_uid = m.uid
+  GROUP BY 1, 2
+),
+r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY n_messages DESC, email_address) AS INTEGER) AS rank
+  FROM c
+)
+SELECT month, rank, email_address, n_messages FROM r WHERE rank <= 5
+"""
+
+CONTACT_SUMMARY_SQL = "WITH " + DATED_MESSAGES_CTE + """,
+a AS (SELECT DISTINCT * FROM mail_addresses),
+r AS (
+  SELECT a.email_address, a.source_field, a.mailbox, a.source_uid, m.sent_ts
+  FROM a JOIN dated_messages m ON a.mailbox = m.mailbox AND a.source_uid = m.uid
+  JOIN mail_hosts h ON h.host_name = a.host_name
+  WHERE h.category = 'recruiter'
+)
+SELECT email_address,
+       count(DISTINCT (mailbox, source_uid)) AS n_messages,
+       count(DISTINCT (mailbox, source_uid)) FILTER (WHERE source_field = 'from') AS n_from,
+       count(DISTINCT (mailbox, source_uid)) FILTER (WHERE source_field = 'to') AS n_to,
+       count(DISTINCT (mailbox, source_uid)) FILTER (WHERE source_field = 'cc') AS n_cc,
+       min(sent_ts) AS first_sent, max(sent_ts) AS last_sent,
+       list_sort(list(DISTINCT mailbox)) AS mailboxes
+FROM r GROUP BY email_address
+"""
+
+CORRESPONDENTS_SQL = "WITH " + DATED_MESSAGES_CTE + """,
+a AS (SELECT DISTINCT * FROM mail_addresses),
+r AS (
+  SELECT lower(a.email_address) AS email_address, a.mailbox, a.source_uid, m.sent_ts,
+         (a.mailbox <> 'Sent' AND a.source_field = 'from') AS is_received,
+         (a.mailbox = 'Sent' AND a.source_field IN ('to', 'cc')) AS is_sent
+  FROM a JOIN dated_messages m ON a.mailbox = m.mailbox AND a.source_uid = m.uid
+)
+SELECT email_address,
+       count(DISTINCT (mailbox, source_uid)) FILTER (WHERE is_received) AS received,
+       count(DISTINCT (mailbox, source_uid)) FILTER (WHERE is_sent) AS sent_to,
+       min(sent_ts) AS first_seen
+FROM r WHERE is_received OR is_sent GROUP BY email_address
+"""
+
+CATEGORY_AS_OF_MESSAGE_SQL = "WITH " + DATED_MESSAGES_CTE + """,
+a AS (SELECT DISTINCT mailbox, source_uid, source_field, pos, host_name FROM mail_addresses WHERE source_field = 'from'),
+e AS (SELECT DISTINCT trim(host_name) AS host_name, category, edited_at FROM host_label_edits),
+r AS (
+  SELECT a.mailbox, a.source_uid, a.pos, a.host_name, m.sent_ts
+  FROM a JOIN dated_messages m ON a.mailbox = m.mailbox AND a.source_uid = m.uid
+),
+ranked AS (
+  SELECT r.*, e.category,
+         row_number() OVER (PARTITION BY r.mailbox, r.source_uid, r.pos
+                            ORDER BY e.edited_at DESC NULLS LAST, e.category DESC NULLS LAST) AS rn
+  FROM r LEFT JOIN e ON e.host_name = r.host_name AND e.edited_at <= r.sent_ts
+)
+SELECT mailbox, source_uid, pos, host_name, sent_ts, category FROM ranked WHERE rn = 1
+"""

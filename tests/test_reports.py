@@ -112,6 +112,20 @@ ORACLES = [
     (ingest.dedupe_addresses, ingest.DEDUPE_ADDRESSES_SQL),
 ]
 
+DATED_ORACLES = [
+    (reports.sent_timestamps, reports.SENT_TIMESTAMPS_SQL),
+    (reports.unparseable_dates, reports.UNPARSEABLE_DATES_SQL),
+    (reports.sent_year_audit, reports.SENT_YEAR_AUDIT_SQL),
+    (reports.monthly_volume_by_mailbox, reports.MONTHLY_VOLUME_BY_MAILBOX_SQL),
+    (reports.category_messages, reports.CATEGORY_MESSAGES_SQL),
+    (reports.category_monthly_counts, reports.CATEGORY_MONTHLY_COUNTS_SQL),
+    (reports.monthly_volume_by_category, reports.MONTHLY_VOLUME_BY_CATEGORY_SQL),
+    (reports.top_senders_per_month, reports.TOP_SENDERS_PER_MONTH_SQL),
+    (reports.contact_summary, reports.CONTACT_SUMMARY_SQL),
+    (reports.correspondents, reports.CORRESPONDENTS_SQL),
+    (reports.category_as_of_message, reports.CATEGORY_AS_OF_MESSAGE_SQL),
+]
+
 RAW_ORACLES = [
     (ingest.since_filter, ingest.SINCE_FILTER_SQL),
     (ingest.new_messages, ingest.NEW_MESSAGES_SQL),
@@ -127,12 +141,15 @@ def _check(spark, root, job, sql):
     assert got == want, job.__name__
 
 
-@pytest.mark.parametrize("job,sql", ORACLES, ids=[j.__name__ for j, _ in ORACLES])
+@pytest.mark.parametrize("job,sql", ORACLES + DATED_ORACLES, ids=[j.__name__ for j, _ in ORACLES + DATED_ORACLES])
 def test_against_sql_on_odd_rows(spark, tiny, job, sql):
     _check(spark, tiny, job, sql)
 
 
-@pytest.mark.parametrize("job,sql", ORACLES + RAW_ORACLES, ids=[j.__name__ for j, _ in ORACLES + RAW_ORACLES])
+ALL_ORACLES = ORACLES + DATED_ORACLES + RAW_ORACLES
+
+
+@pytest.mark.parametrize("job,sql", ALL_ORACLES, ids=[j.__name__ for j, _ in ALL_ORACLES])
 def test_against_sql_on_archive(spark, sf001, job, sql):
     _check(spark, sf001, job, sql)
 
