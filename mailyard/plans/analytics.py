@@ -178,16 +178,8 @@ def _text_features(text_col: str, out: str, num_features: int = 1 << 16) -> list
     ]
 
 
-def bulk_mail_classifier(
-    spark: SparkSession, root: str, folder: str = "Bulk Mail", seed: int = 7
-) -> DataFrame:
-    """Learn bulk mail from folder placement; score the messages outside the bulk folder.
-
-    Features: hashed words of subject and body, plus the sender hosts
-    as tokens.  Logistic regression on TF-IDF.  Returns every message
-    outside ``folder`` with its bulk probability and prediction; messages
-    filed elsewhere that score high are likely misfiled bulk mail.
-    """
+def _bulk_training_data(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """One row per stored message: key, text features and label (filed in ``folder``)."""
     msgs = inputs.messages(spark, root, "subject", "body")
     senders = (
         inputs.addresses(spark, root, "from", columns=("host_name",))
@@ -202,12 +194,29 @@ def bulk_mail_classifier(
     # Training passes over the data many times; materialise it once (a
     # reliable checkpoint, so a lost executor does not redo the joins).
     ensure_checkpoint_dir(spark)
-    data = data.checkpoint()
+    return data.checkpoint()
+
+
+def _bulk_pipeline() -> Pipeline:
     stages = _text_features("text", "tf", 1 << 16) + [
         IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01),
     ]
-    model = Pipeline(stages=stages).fit(data)
+    return Pipeline(stages=stages)
+
+
+def bulk_mail_classifier(
+    spark: SparkSession, root: str, folder: str = "Bulk Mail", seed: int = 7
+) -> DataFrame:
+    """Learn bulk mail from folder placement; score the messages outside the bulk folder.
+
+    Features: hashed words of subject and body, plus the sender hosts
+    as tokens.  Logistic regression on TF-IDF.  Returns every message
+    outside ``folder`` with its bulk probability and prediction; messages
+    filed elsewhere that score high are likely misfiled bulk mail.
+    """
+    data = _bulk_training_data(spark, root, folder)
+    model = _bulk_pipeline().fit(data)
     scored = model.transform(data.filter(F.col("label") == 0.0))
     return scored.select(
         *MESSAGE_KEY,
@@ -216,6 +225,24 @@ def bulk_mail_classifier(
     )
 
 
+def bulk_mail_holdout_metrics(
+    spark: SparkSession, root: str, folder: str = "Bulk Mail", test_fraction: float = 0.25, seed: int = 7
+) -> dict[str, float]:
+    """Train on a random split of messages and measure on the rest.
+
+    Returns accuracy and area under the ROC curve on the held-out messages,
+    the figures to watch before trusting ``bulk_mail_classifier``'s scores.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    data = _bulk_training_data(spark, root, folder)
+    train, test = data.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
+    predicted = _bulk_pipeline().fit(train).transform(test)
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(predicted)
+    accuracy = predicted.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    return {"accuracy": float(accuracy), "auc": float(auc)}
+
+
 def host_category_classifier(spark: SparkSession, root: str, min_confidence: float = 0.0) -> DataFrame:
     """Suggest a category for each uncategorised host from the mail it sent.
 

@@ -191,3 +191,13 @@ def test_host_classifier_suggests_known_categories(spark, archive):
     rows = analytics.host_category_classifier(spark, archive).collect()
     assert [r["host_name"] for r in rows] == ["hot.example.com"]
     assert rows[0]["suggested_category"] in {"shopping", "personal"}
+
+
+def test_bulk_classifier_held_out(spark, archive):
+    metrics = analytics.bulk_mail_holdout_metrics(spark, archive)
+    assert metrics["accuracy"] >= 0.9 and metrics["auc"] >= 0.9
+
+
+def test_bulk_classifier_held_out_on_archive(spark, sf001):
+    metrics = analytics.bulk_mail_holdout_metrics(spark, sf001)
+    assert metrics["auc"] > 0.5
