@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import codecs
 import email
+import email.parser
 from email.message import Message
 
 EMPTY_MESSAGE = "empty message"
@@ -103,7 +104,12 @@ def message_body(msg: Message) -> str:
 
 
 def parse_message(content: bytes | None, with_body: bool = True) -> dict[str, str | None]:
-    """Stored columns of one raw message, or an ``error`` with them all NULL."""
+    """Stored columns of one raw message, or an ``error`` with them all NULL.
+
+    With ``with_body=False`` only the top-level headers are parsed and the
+    body is left NULL, so no charset can make the message a reject; an
+    empty message is still one.
+    """
     result: dict[str, str | None] = {key: None for key in HEADER_FIELDS}
     result["body"] = None
     result["error"] = None
@@ -111,7 +117,10 @@ def parse_message(content: bytes | None, with_body: bool = True) -> dict[str, st
         result["error"] = EMPTY_MESSAGE
         return result
     try:
-        msg = email.message_from_bytes(content)
+        if with_body:
+            msg = email.message_from_bytes(content)
+        else:
+            msg = email.parser.BytesParser().parsebytes(content, headersonly=True)
         values = header_values(msg, HEADER_FIELDS)
         body = message_body(msg) if with_body else None
     except UnknownCharset:

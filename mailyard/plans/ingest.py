@@ -181,9 +181,12 @@ def delivery_lag(spark: SparkSession, root: str) -> DataFrame:
     """Lag between the Date header and the server's delivery time per raw message.
 
     ``late`` above one day, ``future`` when the Date is more than an hour
-    after delivery.  Messages without a readable Date are left out.
+    after delivery.  Headers are read the way the parse job reads them, but
+    the body is not decoded, so a message whose body cannot be stored still
+    counts when its Date is readable.  Messages without a readable Date
+    (including empty ones) are left out.
     """
-    parsed = parse_raw(distinct_raw(read_raw(spark, root)))
+    parsed = parse_raw(distinct_raw(read_raw(spark, root)), with_body=False)
     dated = parsed.filter(F.col("sent_ts").isNotNull())
     lag = F.expr("(unix_micros(internal_ts) - unix_micros(sent_ts)) div 1000000")
     return dated.select(

@@ -117,6 +117,14 @@ def test_rejects():
     assert bogus["error"] == UNKNOWN_CHARSET and bogus["subject"] is None and bogus["body"] is None
 
 
+def test_header_only_reading_never_rejects_for_charset():
+    raw = msg(["Date: Wed, 1 Apr 2015 10:00:00 +0000", "Content-Type: text/plain; charset=x-bogus"], "zzz")
+    headers = parse_message(raw, with_body=False)
+    assert headers["error"] is None and headers["sent"] == "Wed, 1 Apr 2015 10:00:00 +0000"
+    assert headers["body"] is None
+    assert parse_message(b"", with_body=False)["error"] == EMPTY_MESSAGE
+
+
 def test_truncated_message_is_parsed_not_rejected():
     raw = multipart("mixed", [part(["Content-Type: text/plain"], "start")])[:-20]
     assert parse_message(raw)["error"] is None

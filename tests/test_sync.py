@@ -140,7 +140,11 @@ def test_stream_month_counts_exact_with_replays_and_restarts(spark, seed, raw_pa
 
 def test_stream_sender_counts_match_batch(spark, seed, tmp_path):
     got = rows_of(counters.stream_sender_host_counts(spark, seed, out=str(tmp_path / "o")))
-    parsed = ingest.parse_messages(spark, seed).filter(F.col("from_raw").isNotNull())
+    from mailyard.operators.keys import distinct_raw
+    from mailyard.operators.parse import parse_raw
+
+    raw = spark.read.schema(schemas.RAW_MAIL).parquet(f"{seed}/raw_mail.parquet")
+    parsed = parse_raw(distinct_raw(raw), with_body=False).filter(F.col("from_raw").isNotNull())
     fields = parsed.select("mailbox", "uid", F.lit("from").alias("field_name"), F.col("from_raw").alias("field"))
     want = (
         extract_addresses(fields)
