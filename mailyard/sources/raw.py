@@ -31,18 +31,24 @@ def read_raw(spark: SparkSession, root: str) -> DataFrame:
 def read_eml_export(spark: SparkSession, path: str) -> DataFrame:
     """Raw mail from a folder tree of ``<mailbox>/<uid>.eml`` files.
 
-    ``binaryFile`` skips zero-byte files, so empty messages never appear.
+    The mailbox is the file's folder relative to ``path``, so nested folders
+    keep their full name (``Work/Recruiting``).  ``binaryFile`` skips
+    zero-byte files, so empty messages never appear.
     """
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    prefix = fs.makeQualified(hpath).toUri().getPath().rstrip("/") + "/"
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.eml")
         .load(path)
     )
-    parts = F.regexp_extract(F.col("path"), r"([^/]+)/(\d+)\.eml$", 0)
+    local = F.expr("parse_url(replace(path, ' ', '%20'), 'PATH')")
+    relative = F.substring(F.url_decode(local), len(prefix) + 1, 1 << 20)
     return files.select(
-        F.regexp_extract(parts, r"^([^/]+)/", 1).alias("mailbox"),
-        F.regexp_extract(parts, r"/(\d+)\.eml$", 1).cast("long").alias("uid"),
+        F.regexp_extract(relative, r"^(.*)/[^/]+$", 1).alias("mailbox"),
+        F.regexp_extract(relative, r"(\d+)\.eml$", 1).cast("long").alias("uid"),
         F.col("modificationTime").alias("internal_ts"),
         F.col("content"),
     )

@@ -19,12 +19,14 @@ def test_eml_export_reads_folder_uid_and_bytes(spark, tmp_path):
     (export / "Bulk Mail" / "7.eml").write_bytes(b"From: S <s@y.com>\r\n\r\nwin")
     (export / "Inbox" / "8.eml").write_bytes(b"")  # zero-byte files are skipped by the source
     (export / "Inbox" / "notes.txt").write_bytes(b"not mail")
+    (export / "Work" / "Recruiting").mkdir(parents=True)
+    (export / "Work" / "Recruiting" / "12.eml").write_bytes(b"From: R <r@z.com>\r\n\r\njob")
     raw = read_eml_export(spark, str(export))
     keys = sorted((r["mailbox"], r["uid"]) for r in raw.collect())
-    assert keys == [("Bulk Mail", 7), ("Inbox", 7)]
+    assert keys == [("Bulk Mail", 7), ("Inbox", 7), ("Work/Recruiting", 12)]
     parsed = {(r["mailbox"], r["uid"]): r["from_raw"] for r in parse_raw(raw).collect()}
     assert parsed[("Inbox", 7)] == "A <a@x.com>"
-    assert sorted(r["mailbox"] for r in mailboxes(raw).collect()) == ["Bulk Mail", "Inbox"]
+    assert sorted(r["mailbox"] for r in mailboxes(raw).collect()) == ["Bulk Mail", "Inbox", "Work/Recruiting"]
 
 
 def test_raw_scan_keeps_every_row(spark, sf001):
