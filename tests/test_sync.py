@@ -205,3 +205,17 @@ def test_compaction_writes_new_table(spark, sf001, tmp_path):
     addresses = ingest.dedupe_addresses(spark, sf001, out=str(tmp_path / "a"))
     keys = ["mailbox", "source_uid", "source_field", "pos"]
     assert addresses.count() == spark.read.parquet(f"{sf001}/mail_addresses.parquet").select(*keys).distinct().count()
+
+
+@pytest.mark.parametrize("seed_value,parts", [(1, 2), (2, 3), (3, 4)])
+def test_random_batch_splits_equal_one_batch(spark, seed, once, tmp_path, seed_value, parts):
+    """Rows, copies included, are dealt at random into batches; the union never changes."""
+    raw = spark.read.schema(schemas.RAW_MAIL).parquet(f"{seed}/raw_mail.parquet")
+    dealt = raw.withColumn("_part", (F.rand(seed_value) * parts).cast("int"))
+    store = MailStore(str(tmp_path / "store"), seed)
+    rows = []
+    for i in range(parts):
+        landing = str(tmp_path / f"batch{i}")
+        dealt.filter(F.col("_part") == i).drop("_part").write.parquet(f"{landing}/raw_mail")
+        rows += rows_of(ingest.sync_mail(spark, seed, raw_root=landing, store=store))
+    assert sorted(rows, key=repr) == once[1]
