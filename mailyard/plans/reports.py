@@ -463,7 +463,7 @@ def category_as_of_message(spark: SparkSession, root: str) -> DataFrame:
     return categories_as_of(rows, edits)
 
 
-# -- reference SQL for the date-dependent reports (DuckDB) ----------------------
+# -- DuckDB SQL stating the date-dependent reports, for tests -------------------
 
 # Distinct stored messages with the UTC send time read from the raw Date text by
 # the same rules as the JVM reader: comments dropped, white space collapsed,
