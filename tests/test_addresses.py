@@ -1,4 +1,7 @@
-"""The default address grammar, in the JVM, against hand cases and Python's re."""
+"""The default address grammar, in the JVM, against hand cases and Python's re.
+
+Every header and address here is made up for the test.
+"""
 
 import random
 import re
