@@ -23,7 +23,7 @@ from mailyard.operators.extract import extract_addresses_all as extract_all_matc
 from mailyard.operators.extract import extraction_stats as field_stats
 from mailyard.operators.fields import address_fields as unpivot_fields
 from mailyard.operators.fields import pending_fields as pending
-from mailyard.operators.keys import MESSAGE_KEY, clean_mailbox, distinct_addresses, distinct_messages, distinct_raw
+from mailyard.operators.keys import MESSAGE_KEY, clean_mailbox, distinct_addresses, distinct_messages
 from mailyard.operators.parse import parse_raw, reject_rows, stored_rows
 from mailyard.plans import inputs
 from mailyard.session import new_run_dir
@@ -162,9 +162,15 @@ FROM r GROUP BY 1, 2
 # -- parsing ------------------------------------------------------------------
 
 def parse_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Every distinct raw message parsed into stored columns, or an error."""
-    raw = read_raw(spark, root)
-    return parse_raw(distinct_raw(raw)).select(*PARSED_ORDER)
+    """Every distinct raw message parsed into stored columns, or an error.
+
+    Messages are parsed where they are read, with no shuffle in front of the
+    parse; replayed copies parse to identical rows, so the parsed rows (text
+    only, attachments gone) are what gets shuffled to drop them, not the raw
+    message bytes.
+    """
+    raw = read_raw(spark, root).withColumn("mailbox", clean_mailbox(F.col("mailbox")))
+    return parse_raw(raw).select(*PARSED_ORDER).repartition(*MESSAGE_KEY).distinct()
 
 
 def parse_rejects(spark: SparkSession, root: str, store: MailStore | None = None) -> DataFrame:
@@ -186,12 +192,14 @@ def delivery_lag(spark: SparkSession, root: str) -> DataFrame:
     counts when its Date is readable.  Messages without a readable Date
     (including empty ones) are left out.
     """
-    parsed = parse_raw(distinct_raw(read_raw(spark, root)), with_body=False)
-    dated = parsed.filter(F.col("sent_ts").isNotNull())
+    raw = read_raw(spark, root).withColumn("mailbox", clean_mailbox(F.col("mailbox")))
+    dated = parse_raw(raw, with_body=False).filter(F.col("sent_ts").isNotNull())
     lag = F.expr("(unix_micros(internal_ts) - unix_micros(sent_ts)) div 1000000")
-    return dated.select(
-        "mailbox", "uid", "sent_ts", "internal_ts", lag.alias("lag_seconds")
-    ).withColumns({"late": F.col("lag_seconds") > 86400, "future": F.col("lag_seconds") < -3600})
+    rows = dated.select("mailbox", "uid", "sent_ts", "internal_ts", lag.alias("lag_seconds"))
+    # Copies parse to identical rows: drop them here, on small rows, not on message bytes.
+    return rows.repartition(*MESSAGE_KEY).distinct().withColumns(
+        {"late": F.col("lag_seconds") > 86400, "future": F.col("lag_seconds") < -3600}
+    )
 
 
 # -- address fields and extraction ---------------------------------------------
