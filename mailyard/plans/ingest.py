@@ -124,6 +124,13 @@ def uid_collisions(spark: SparkSession, root: str) -> DataFrame:
     return per_uid.filter(F.col("n_mailboxes") >= 2)
 
 
+UID_COLLISIONS_SQL = """
+WITH k AS (SELECT DISTINCT trim(mailbox, '"') AS mailbox, uid FROM raw_mail)
+SELECT uid, count(*) AS n_mailboxes, list_sort(list(mailbox)) AS mailboxes
+FROM k GROUP BY uid HAVING count(*) >= 2
+"""
+
+
 def mailbox_size_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Raw storage per folder and delivery month: count and bytes, repeats excluded.
 

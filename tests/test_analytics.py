@@ -201,3 +201,22 @@ def test_bulk_classifier_held_out(spark, archive):
 def test_bulk_classifier_held_out_on_archive(spark, sf001):
     metrics = analytics.bulk_mail_holdout_metrics(spark, sf001)
     assert metrics["auc"] > 0.5
+
+
+def test_correspondent_components_match_union_find(spark, archive):
+    rows = spark.read.parquet(f"{archive}/mail_addresses.parquet").collect()
+    messages = {(r["mailbox"], r["source_uid"]) for r in rows}
+    to_counts = Counter()
+    for key in {(r["mailbox"], r["source_uid"], r["email_address"].lower()) for r in rows if r["source_field"] == "to"}:
+        to_counts[key[2]] += 1
+    excluded = {a for a, n in to_counts.items() if n >= 0.1 * len(messages)}
+    by_message = {}
+    for r in rows:
+        address = r["email_address"].lower()
+        if address not in excluded:
+            by_message.setdefault((r["mailbox"], r["source_uid"]), set()).add(address)
+    nodes = sorted({a for group in by_message.values() for a in group})
+    edges = [(a, b) for group in by_message.values() for a in group for b in group if a < b]
+    want = _union_find(nodes, edges)
+    got = {r["email_address"]: r["component"] for r in analytics.correspondent_components(spark, archive).collect()}
+    assert got == want

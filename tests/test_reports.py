@@ -110,6 +110,7 @@ ORACLES = [
     (ingest.reject_summary, ingest.REJECT_SUMMARY_SQL),
     (ingest.dedupe_messages, ingest.DEDUPE_MESSAGES_SQL),
     (ingest.dedupe_addresses, ingest.DEDUPE_ADDRESSES_SQL),
+    (hosts.host_case_conflicts, hosts.HOST_CASE_CONFLICTS_SQL),
 ]
 
 DATED_ORACLES = [
@@ -131,6 +132,7 @@ RAW_ORACLES = [
     (ingest.new_messages, ingest.NEW_MESSAGES_SQL),
     (ingest.sync_stats, ingest.SYNC_STATS_SQL),
     (ingest.mailbox_size_by_month, ingest.MAILBOX_SIZE_BY_MONTH_SQL),
+    (ingest.uid_collisions, ingest.UID_COLLISIONS_SQL),
 ]
 
 
