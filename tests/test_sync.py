@@ -219,3 +219,33 @@ def test_random_batch_splits_equal_one_batch(spark, seed, once, tmp_path, seed_v
         dealt.filter(F.col("_part") == i).drop("_part").write.parquet(f"{landing}/raw_mail")
         rows += rows_of(ingest.sync_mail(spark, seed, raw_root=landing, store=store))
     assert sorted(rows, key=repr) == once[1]
+
+
+def test_delivery_lag_against_python(spark, sf001):
+    """Lag per raw message computed with the standard library's header and date parsers."""
+    import email.parser
+    import email.utils
+    from datetime import timezone
+
+    raw = spark.read.schema(schemas.RAW_MAIL).parquet(f"{sf001}/raw_mail.parquet").collect()
+    want = {}
+    for r in raw:
+        if not r["content"]:
+            continue
+        headers = email.parser.BytesParser().parsebytes(r["content"], headersonly=True)
+        date = next((v for k, v in headers.raw_items() if k.lower() == "date"), None)
+        try:
+            sent = email.utils.parsedate_to_datetime(date) if date else None
+        except (TypeError, ValueError, IndexError):
+            sent = None
+        if sent is None:
+            continue
+        if sent.tzinfo is None:  # a "-0000" zone: the rules read it as UTC
+            sent = sent.replace(tzinfo=timezone.utc)
+        delivered = r["internal_ts"].replace(tzinfo=timezone.utc)
+        delta = delivered - sent
+        seconds = delta.days * 86400 + delta.seconds
+        lag = seconds if seconds >= 0 or delta.microseconds == 0 else seconds + 1
+        want[(r["mailbox"].strip('"'), r["uid"])] = lag
+    got = {(r["mailbox"], r["uid"]): r["lag_seconds"] for r in ingest.delivery_lag(spark, sf001).collect()}
+    assert got == want
