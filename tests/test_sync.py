@@ -169,6 +169,24 @@ def test_stream_new_host_alerts_once(spark, seed, raw_parts, tmp_path):
     hosts = {r["host_name"] for r in result.collect()}
     assert hosts and not hosts & registered
 
+    from mailyard.operators.keys import distinct_raw
+    from mailyard.operators.parse import parse_raw
+
+    parsed = parse_raw(distinct_raw(spark.read.schema(schemas.RAW_MAIL).parquet(f"{seed}/raw_mail.parquet")),
+                       with_body=False).filter(F.col("from_raw").isNotNull())
+    fields = parsed.select("mailbox", "uid", F.lit("from").alias("field_name"), F.col("from_raw").alias("field"))
+    times = parsed.select("mailbox", F.col("uid").alias("source_uid"), "internal_ts")
+    per_host = (
+        extract_addresses(fields)
+        .select("mailbox", "source_uid", "host_name")
+        .distinct()
+        .join(times, ["mailbox", "source_uid"])
+        .groupBy("host_name")
+        .agg(F.min("internal_ts").alias("first_seen"), F.count(F.lit(1)).alias("n_messages"))
+        .filter(~F.col("host_name").isin(*registered))
+    )
+    assert rows_of(result) == rows_of(per_host.select("host_name", "first_seen", "n_messages"))
+
 
 def test_pending_extraction_appends_once(spark, sf001, tmp_path):
     store = MailStore(str(tmp_path / "store"), sf001)
