@@ -8,7 +8,7 @@
   to a hub node instead of to every other member, so no group ever emits
   all of its pairs.
 * The two classifiers are Spark ML pipelines trained on hashed text
-  features and evaluated on held-out rows.
+  features; the bulk-mail model also has a held-out evaluation.
 """
 
 from __future__ import annotations
