@@ -35,6 +35,11 @@ def build_session(
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         # The parse job holds one Arrow batch of whole raw messages per worker.
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+        # Streaming de-duplication keeps every message key seen: keep it on disk.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
