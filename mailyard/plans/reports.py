@@ -16,7 +16,7 @@ parameters, and returns a lazy DataFrame.  Shared rules:
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -280,7 +280,13 @@ def sent_timestamps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sent_year_audit(spark: SparkSession, root: str, now: datetime | None = None) -> DataFrame:
-    """Raw date, parsed UTC year and the current year, per stored message."""
+    """Raw date, parsed UTC year and the current year, per stored message.
+
+    ``now`` is a UTC instant (a zone-less value is taken as UTC); by default
+    the time of the run.
+    """
+    if now is not None and now.tzinfo is None:
+        now = now.replace(tzinfo=timezone.utc)
     now_col = F.lit(now) if now is not None else F.current_timestamp()
     return inputs.messages(spark, root, "sent", "sent_ts").select(
         "mailbox",
