@@ -220,3 +220,22 @@ def test_correspondent_components_match_union_find(spark, archive):
     want = _union_find(nodes, edges)
     got = {r["email_address"]: r["component"] for r in analytics.correspondent_components(spark, archive).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_distinct_senders_within_tolerance_on_archive(spark, data_dir, scale):
+    from conftest import duck
+    from mailyard.plans import reports
+
+    root = f"{data_dir}/{scale}"
+    exact_sql = "WITH " + reports.DATED_MESSAGES_CTE + """,
+    a AS (SELECT DISTINCT * FROM mail_addresses WHERE source_field = 'from')
+    SELECT CAST(date_trunc('month', m.sent_ts) AS DATE) AS month, count(DISTINCT a.email_address) AS n
+    FROM a JOIN dated_messages m ON a.mailbox = m.mailbox AND a.source_uid = m.uid GROUP BY 1
+    """
+    exact = {r[0]: r[1] for r in duck(root, exact_sql)}
+    approx = {r["month"]: r["approx_senders"] for r in analytics.approx_distinct_senders_per_month(spark, root).collect()}
+    assert set(approx) == set(exact)
+    errors = [abs(approx[m] - exact[m]) / exact[m] for m in exact]
+    assert max(errors) <= 0.15
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
