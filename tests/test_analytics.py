@@ -239,3 +239,21 @@ def test_distinct_senders_within_tolerance_on_archive(spark, data_dir, scale):
     errors = [abs(approx[m] - exact[m]) / exact[m] for m in exact]
     assert max(errors) <= 0.15
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_quantiles_within_rank_error_on_archive(spark, data_dir, scale):
+    from conftest import duck
+
+    root = f"{data_dir}/{scale}"
+    lengths = {}
+    for mailbox, n in duck(root, "SELECT mailbox, length(body) FROM (SELECT DISTINCT mailbox, uid, body FROM stored_messages)"):
+        lengths.setdefault(mailbox, []).append(n)
+    rows = analytics.approx_body_length_quantiles(spark, root).collect()
+    assert {(r["mailbox"], r["p"]) for r in rows} == {(m, p) for m in lengths for p in analytics.QUANTILES}
+    for r in rows:
+        values = sorted(lengths[r["mailbox"]])
+        n = len(values)
+        below = sum(1 for v in values if v < r["length_at_p"])
+        at_most = sum(1 for v in values if v <= r["length_at_p"])
+        assert below - 0.01 * n <= r["p"] * n <= at_most + 0.01 * n
