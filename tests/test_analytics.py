@@ -257,3 +257,15 @@ def test_quantiles_within_rank_error_on_archive(spark, data_dir, scale):
         below = sum(1 for v in values if v < r["length_at_p"])
         at_most = sum(1 for v in values if v <= r["length_at_p"])
         assert below - 0.01 * n <= r["p"] * n <= at_most + 0.01 * n
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_heavy_hitters_bounds_on_archive(spark, data_dir, scale):
+    from conftest import duck
+
+    root = f"{data_dir}/{scale}"
+    exact = dict(duck(root, "SELECT host_name, count(*) FROM mail_addresses WHERE source_field = 'from' GROUP BY 1"))
+    total = sum(exact.values())
+    got = {r["host_name"]: r["est_rows"] for r in analytics.approx_top_sender_hosts(spark, root).collect()}
+    assert {h for h, n in exact.items() if n >= 0.01 * total} <= set(got)
+    assert all(exact[h] >= 0.005 * total and abs(got[h] - exact[h]) <= 0.005 * total for h in got)
