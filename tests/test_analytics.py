@@ -269,3 +269,35 @@ def test_heavy_hitters_bounds_on_archive(spark, data_dir, scale):
     got = {r["host_name"]: r["est_rows"] for r in analytics.approx_top_sender_hosts(spark, root).collect()}
     assert {h for h, n in exact.items() if n >= 0.01 * total} <= set(got)
     assert all(exact[h] >= 0.005 * total and abs(got[h] - exact[h]) <= 0.005 * total for h in got)
+
+
+def test_reply_threads_match_brute_force_on_archive(spark, sf001):
+    import email.parser
+
+    from mailyard import schemas
+
+    def first_id(headers, name):
+        value = next((v for k, v in headers.raw_items() if k.lower() == name), None)
+        if value is None or "<" not in value:
+            return None
+        inside = value.split("<", 1)[1]
+        return inside.split(">", 1)[0] if ">" in inside else None
+
+    raw = spark.read.schema(schemas.RAW_MAIL).parquet(f"{sf001}/raw_mail.parquet").collect()
+    ids, replies, nodes = {}, {}, set()
+    for r in raw:
+        key = (r["mailbox"].strip('"'), r["uid"])
+        nodes.add(key)
+        headers = email.parser.BytesParser().parsebytes(r["content"] or b"", headersonly=True)
+        mid, irt = first_id(headers, "message-id"), first_id(headers, "in-reply-to")
+        if mid:
+            ids.setdefault(mid, set()).add(key)
+        if irt:
+            replies[key] = irt
+    edges = [(key, other) for key, irt in replies.items() for other in ids.get(irt, ())]
+    root = _union_find(sorted(nodes), edges)
+    sizes = Counter(root.values())
+    want = {k: (f"{root[k][0]}/{root[k][1]}", sizes[root[k]]) for k in nodes}
+    got = {(r["mailbox"], r["uid"]): (r["thread_id"], r["thread_size"])
+           for r in analytics.reply_threads(spark, sf001).collect()}
+    assert got == want
