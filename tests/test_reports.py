@@ -295,3 +295,12 @@ def test_two_stage_top_k_equals_single_window(spark):
     )
     got = reports.top_k_per_group(df, "g", order, 7, buckets=8)
     assert rows_of(got.select("g", "who", "n", "rank")) == rows_of(want.select("g", "who", "n", "rank"))
+
+
+def test_mailbox_catalogue_on_archive_listing(spark, sf001):
+    got = dict(rows_of(ingest.mailbox_catalogue(spark, sf001)))
+    assert got == {
+        "Inbox": True, "Archive": True, "Bulk Mail": True, "Work": False, "Work/Recruiting": True,
+        "Receipts": True, "Lists": False, "Lists/dev-announce": True, "Sent": True, "Deleted Items": True,
+        "Drafts": True, "Café Notes": True,
+    }
