@@ -301,3 +301,25 @@ def test_reply_threads_match_brute_force_on_archive(spark, sf001):
     got = {(r["mailbox"], r["uid"]): (r["thread_id"], r["thread_size"])
            for r in analytics.reply_threads(spark, sf001).collect()}
     assert got == want
+
+
+def test_near_duplicates_on_archive_match_brute_force(spark, sf001):
+    from itertools import combinations
+
+    from conftest import duck
+
+    sets = {}
+    for mailbox, uid, body in duck(sf001, "SELECT DISTINCT mailbox, uid, body FROM stored_messages"):
+        shingles = _shingles(body or "")
+        if shingles:
+            sets[(mailbox, uid)] = shingles
+    # Pairs sharing at least one shingle, then the exact Jaccard index.
+    owners = {}
+    for key, shingles in sets.items():
+        for s in shingles:
+            owners.setdefault(s, []).append(key)
+    candidates = {tuple(sorted(p)) for keys in owners.values() for p in combinations(sorted(set(keys)), 2)}
+    truth = {p for p in candidates if len(sets[p[0]] & sets[p[1]]) / len(sets[p[0]] | sets[p[1]]) >= 0.8}
+    got = {((r["mailbox_a"], r["uid_a"]), (r["mailbox_b"], r["uid_b"]))
+           for r in analytics.near_duplicate_bodies(spark, sf001).collect()}
+    assert got == truth
