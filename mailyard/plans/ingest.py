@@ -247,6 +247,43 @@ AND NOT EXISTS (
 """
 
 
+def pending_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Extraction backlog per folder and role: fields scanned, still pending, and their share.
+
+    The operational view of the extraction run: which folders and roles still
+    wait for address rows.  One pass over the fields and one anti join over
+    keys; the counts are partial aggregates.
+    """
+    fields = unpivot_fields(inputs.stored_messages(spark, root))
+    done = inputs.mail_addresses(spark, root).select(
+        "mailbox", F.col("source_uid").alias("uid"), F.col("source_field").alias("field_name")
+    ).distinct().withColumn("_done", F.lit(True))
+    flagged = fields.join(done, ["mailbox", "uid", "field_name"], "left")
+    counts = flagged.groupBy("mailbox", "field_name").agg(
+        F.count(F.lit(1)).alias("n_fields"), F.count_if(F.col("_done").isNull()).alias("n_pending")
+    )
+    return counts.withColumn("pending_share", (F.col("n_pending") / F.col("n_fields")).cast("double"))
+
+
+PENDING_BACKLOG_SQL = """
+WITH m AS (SELECT DISTINCT mailbox, uid, to_raw, from_raw, cc_raw FROM stored_messages),
+f AS (
+  SELECT mailbox, uid, 'to' AS field_name, to_raw AS field FROM m
+  UNION ALL SELECT mailbox, uid, 'from', from_raw FROM m
+  UNION ALL SELECT mailbox, uid, 'cc', cc_raw FROM m
+),
+p AS (
+  SELECT f.mailbox, f.field_name,
+         NOT EXISTS (SELECT 1 FROM mail_addresses a WHERE a.mailbox = f.mailbox AND a.source_uid = f.uid
+                     AND a.source_field = f.field_name) AS pending
+  FROM f WHERE field IS NOT NULL AND field <> ''
+)
+SELECT mailbox, field_name, count(*) AS n_fields, count(*) FILTER (WHERE pending) AS n_pending,
+       (count(*) FILTER (WHERE pending)) / count(*) AS pending_share
+FROM p GROUP BY mailbox, field_name
+"""
+
+
 def extract_addresses(spark: SparkSession, root: str) -> DataFrame:
     """Default-grammar matches of every stored To / From / CC field."""
     return extract_matches(unpivot_fields(inputs.stored_messages(spark, root)))

@@ -111,6 +111,7 @@ ORACLES = [
     (ingest.dedupe_messages, ingest.DEDUPE_MESSAGES_SQL),
     (ingest.dedupe_addresses, ingest.DEDUPE_ADDRESSES_SQL),
     (hosts.host_case_conflicts, hosts.HOST_CASE_CONFLICTS_SQL),
+    (ingest.pending_backlog, ingest.PENDING_BACKLOG_SQL),
 ]
 
 DATED_ORACLES = [
