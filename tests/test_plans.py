@@ -22,6 +22,18 @@ JVM_ONLY = [
     ingest.new_messages,
     ingest.sync_stats,
     ingest.mailbox_size_by_month,
+    ingest.pending_backlog,
+    ingest.uid_collisions,
+    reports.unregistered_sender_counts,
+    reports.contact_summary,
+    reports.category_share,
+    reports.correspondents,
+    reports.recipient_fanout,
+    reports.monthly_volume_by_mailbox,
+    reports.unparseable_dates,
+    reports.top_sender_hosts,
+    hosts.new_hosts,
+    hosts.host_case_conflicts,
 ]
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
