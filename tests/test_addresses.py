@@ -122,3 +122,19 @@ def test_matches_stored_extraction(spark, sf001):
     b = stored.select(*cols)
     assert a.count() == b.count()
     assert a.join(b, [a[c].eqNullSafe(b[c]) for c in cols], "left_anti").count() == 0
+
+
+def test_extended_grammar_on_archive(spark, sf001):
+    from mailyard.plans import ingest
+
+    every = ingest.extract_addresses_all(spark, sf001)
+    cols = ["mailbox", "source_uid", "source_field", "pos", "email_address", "name", "host_name"]
+    default = every.filter("grammar = 'default'").select(*cols)
+    plain = ingest.extract_addresses(spark, sf001).select(*cols)
+    assert default.count() == plain.count()
+    assert default.join(plain, [default[c].eqNullSafe(plain[c]) for c in cols], "left_anti").count() == 0
+    field = ["mailbox", "source_uid", "source_field"]
+    bare = every.filter("grammar = 'bare'").select(*field, "email_address")
+    overlap = bare.join(plain.select(*field, "email_address"), [*field, "email_address"], "left_semi")
+    assert overlap.count() == 0
+    assert every.filter("grammar = 'bare' AND name IS NOT NULL").count() == 0
