@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailyard.llm import packing, quality, secrets, sentencepiece_codec, sharding, simhash
+from mailyard.llm import packing, passages, quality, secrets, sentencepiece_codec, sharding, simhash
 from mailyard.llm.files import tokenizer_file
 
 
@@ -32,7 +32,7 @@ def sentencepiece_round_trip(spark: SparkSession, root: str, tokenizer_dir: str
 
 def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each document's pieces lie in sequences of 1024 tokens."""
-    vocabulary = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
+    vocabulary = tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)
     return packing.pack_documents(_table(spark, root, "documents"), vocabulary, end_id=2, capacity=1024)
 
 
@@ -76,3 +76,9 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(secrets.spans_text(base, kinds), 256).alias("base_sha256"),
         secrets.spans_text(F.col("secrets"), kinds).alias("spans"),
     )
+
+
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages that occur in more than one place, for every document that holds one."""
+    found = passages.repeated_passages(_table(spark, root, "documents"))
+    return found.withColumn("removed", F.size("removed") > 0)
