@@ -24,14 +24,12 @@ class ChunkTable:
     """``encode`` segments a list of chunks.
 
     ``whole`` is a regular expression (RE2) that finds texts which must be
-    segmented whole.  With ``keep_space`` every word but a text's first keeps
-    the space before it; without, the tokenizer itself marks a chunk's start.
+    segmented whole.  The tokenizer itself marks the start of every chunk.
     """
 
-    def __init__(self, encode: Encode, whole: str, keep_space: bool, max_chunks: int = 400_000):
+    def __init__(self, encode: Encode, whole: str, max_chunks: int = 400_000):
         self.encode = encode
         self.whole = whole
-        self.keep_space = keep_space
         self.max_chunks = max_chunks
         self.table: dict[str, bytes] = {}
 
@@ -58,11 +56,6 @@ class ChunkTable:
         words = split.flatten().dictionary_encode()
         codes = words.indices.to_numpy().astype(np.int64)
         chunks = words.dictionary.to_pylist()
-        if self.keep_space:
-            opening = split.flatten().take(pa.array(offsets[:-1])).dictionary_encode()
-            codes = codes.copy()
-            codes[offsets[:-1]] = len(chunks) + opening.indices.to_numpy()
-            chunks = [" " + chunk for chunk in chunks] + opening.dictionary.to_pylist()
         found = self._lookup(chunks)
         length = np.fromiter(map(len, found), np.int64, len(found)) // 4
         flat = np.frombuffer(b"".join(found), np.int32)

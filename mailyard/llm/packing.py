@@ -22,32 +22,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailyard.llm.arrow_text import text_slices
-from mailyard.llm.chunk_table import ChunkTable
+from mailyard.llm.byte_bpe import ByteBpe
 from mailyard.llm.files import read_bytes
 from mailyard.session import new_run_dir
 
-#: White space in front of a space: there the byte-level split pattern looks past the space.
-_SPACE_RUNS = "[\\t\\n\\v\\f\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}] "
-_TABLES: dict[int, ChunkTable] = {}
+#: Words repeat, so larger slices of text have fewer distinct ones to segment.
+SLICE_BYTES = 8 << 20
+_VOCABULARIES: dict[int, ByteBpe] = {}
 
 
-def _table(vocabulary: bytes) -> ChunkTable:
-    """The worker's chunk table for a byte-level BPE vocabulary, made once."""
-    key = hash(vocabulary)
-    if key not in _TABLES:
-        import os
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-        import tokenizers
-
-        tokenizer = tokenizers.Tokenizer.from_str(vocabulary.decode())
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-
-        def encode(texts: list[str]) -> list[list[int]]:
-            return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-        _TABLES[key] = ChunkTable(encode, _SPACE_RUNS, keep_space=True)
-    return _TABLES[key]
+def _vocabulary(ranks: bytes) -> ByteBpe:
+    """The worker's copy of a vocabulary, made once."""
+    key = hash(ranks)
+    if key not in _VOCABULARIES:
+        _VOCABULARIES[key] = ByteBpe(ranks)
+    return _VOCABULARIES[key]
 
 
 def tokenize_pieces(
@@ -70,12 +59,10 @@ def tokenize_pieces(
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_bytes(vocabulary_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _table(vocabulary.value)
-        for batch in text_slices(batches, "_text"):
-            ids = table.ids(batch["_text"])
-            bounds = ids.offsets.to_numpy().astype(np.int64)
-            count = np.diff(bounds)
-            flat = np.insert(ids.flatten().to_numpy(), bounds[1:] - bounds[0], end_id).astype("<u4")
+        bpe = _vocabulary(vocabulary.value)
+        for batch in text_slices(batches, "_text", SLICE_BYTES):
+            ids, count = bpe.ids(batch["_text"])
+            flat = np.insert(ids.astype("<u4"), np.cumsum(count), end_id)
             total = count + 1
             pieces = -(-total // capacity)
             row = np.repeat(np.arange(len(total)), pieces)

@@ -54,7 +54,7 @@ def _codec(model: bytes, by_words: bool):
         def encode(texts: list[str]) -> list[list[int]]:
             return processor.encode(texts, num_threads=1) if texts else []
 
-        _TABLES[key] = processor, ChunkTable(encode, _UNEVEN_SPACES if by_words else "", keep_space=False)
+        _TABLES[key] = processor, ChunkTable(encode, _UNEVEN_SPACES if by_words else "")
     return _TABLES[key]
 
 
