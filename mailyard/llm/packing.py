@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from mailyard.llm.arrow_text import text_slices
 from mailyard.llm.byte_bpe import ByteBpe
 from mailyard.llm.files import read_bytes
-from mailyard.session import new_run_dir
+from mailyard.llm.work_tables import written
 
 #: Words repeat, so larger slices of text have fewer distinct ones to segment.
 SLICE_BYTES = 8 << 20
@@ -137,11 +137,8 @@ def best_fit_pack(
     folder first: the packing tasks then read fixed rows, so a lost task gives the
     same places again.
     """
-    spark = pieces.sparkSession
-    folder = new_run_dir(spark, "pieces")
-    pieces.write.parquet(folder)
-    written = spark.read.schema(pieces.schema).parquet(folder)
-    tasks = max(1, math.ceil(written.count() / pieces_per_task))
+    fixed = written(pieces, "pieces")
+    tasks = max(1, math.ceil(fixed.count() / pieces_per_task))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -155,7 +152,7 @@ def best_fit_pack(
             )
 
     out = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return written.repartition(tasks).mapInArrow(run, f"{out}, sequence_id long, offset long")
+    return fixed.repartition(tasks).mapInArrow(run, f"{out}, sequence_id long, offset long")
 
 
 def pack_documents(

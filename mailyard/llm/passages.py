@@ -23,15 +23,15 @@ from pyspark.sql import functions as F
 
 from mailyard.llm.arrow_text import SpanHasher, Words, mix, text_slices, utf8, window_hashes
 from mailyard.llm.buckets import compare_in_buckets, due_pairs
+from mailyard.llm.work_tables import small_side, written
 from mailyard.operators.components import connected_components
-from mailyard.session import new_run_dir
 
 SHINGLE, SIMILARITY, BANDS = 5, 0.8, 3
 #: Fewest words in a run of repeated paragraphs.  A repeated passage loses the ends of its first
 #: and last sentence to the text around it, so this is about half of the 50 words looked for.
 MIN_WORDS = 25
-#: A broadcast of repeated band values stays below this many (16 bytes each).
-MAX_BROADCAST_VALUES = 4_000_000
+#: Tables of up to this many 8-byte keys are broadcast; larger ones are joined by a shuffle.
+MAX_BROADCAST_KEYS = 4_000_000
 
 _STOP = np.zeros(256, bool)
 _STOP[np.frombuffer(b".!?", np.uint8)] = True
@@ -134,34 +134,23 @@ def repeated_passages(
     Documents without a repeated passage, null, empty and very short texts, and
     rows with a null id have no rows; repeated rows count once.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).filter("id is not null")
-    table = paragraphs(texts)
-    folder = new_run_dir(spark, "paragraphs")
-    table.write.option("compression", "zstd").parquet(folder)
-    table = spark.read.schema(table.schema).parquet(folder)
-
+    table = written(paragraphs(texts), "paragraphs")
     bands = F.array(*(F.col(f"band{b}") for b in range(BANDS)))
-    values = table.select(F.explode(bands).alias("band"))
-    values = values.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("band")
-    values_folder = new_run_dir(spark, "repeated_bands")
-    values.write.parquet(values_folder)
-    values = spark.read.schema(values.schema).parquet(values_folder)
-    if values.count() <= MAX_BROADCAST_VALUES:
-        values = F.broadcast(values)
+    values = table.select(F.explode(bands).alias("band")).groupBy("band").agg(F.count(F.lit(1)).alias("n"))
+    values = written(values.filter("n > 1").select("band"), "repeated_bands")
     place = ["id", "part", "start", "end", "n_words", "same"]
-    hits = table.select(*place, F.explode(bands).alias("band")).join(values, "band")
-    hits_folder = new_run_dir(spark, "colliding_paragraphs")
-    hits.write.parquet(hits_folder)
-    hits = spark.read.schema(hits.schema).parquet(hits_folder)
+    hits = table.select(*place, F.explode(bands).alias("band")).join(small_side(values, MAX_BROADCAST_KEYS), "band")
+    hits = written(hits, "colliding_paragraphs")
 
     # Equal paragraphs need no check; different ones in one band do, one text for each.
     variants = hits.select("band", "same").distinct()
     mixed = variants.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("band")
-    variants = variants.join(mixed, "band")
-    wanted = table.select("same", "text").join(variants.select("same").distinct(), "same", "left_semi")
-    variants = variants.join(wanted.groupBy("same").agg(F.min("text").alias("text")), "same")
-    links = compare_in_buckets(variants, "band", "same", similar_texts, "a long, b long").distinct()
+    variants = written(variants.join(mixed, "band"), "paragraph_variants")
+    wanted = small_side(written(variants.select("same").distinct(), "compared_paragraphs"), MAX_BROADCAST_KEYS)
+    wanted = table.select("same", "text").join(wanted, "same", "left_semi").groupBy("same").agg(F.min("text").alias("text"))
+    links = compare_in_buckets(variants.join(wanted, "same"), "band", "same", similar_texts, "a long, b long")
+    links = written(links.distinct(), "paragraph_links")
     clusters = connected_components(links.select(F.explode(F.array("a", "b")).alias("node")), links)
 
     found = hits.select(*place).distinct()

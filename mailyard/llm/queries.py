@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailyard.llm import packing, passages, quality, secrets, sentencepiece_codec, sharding, simhash
+from mailyard.llm import packing, passages, quality, secrets, sentencepiece_codec, sharding, simhash, vectors
 from mailyard.llm.files import tokenizer_file
 
 
@@ -82,3 +82,8 @@ def shared_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages that occur in more than one place, for every document that holds one."""
     found = passages.repeated_passages(_table(spark, root, "documents"))
     return found.withColumn("removed", F.size("removed") > 0)
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of nearly equal embeddings within each label."""
+    return vectors.near_vector_groups(_table(spark, root, "embeddings"))

@@ -21,7 +21,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailyard.session import new_run_dir
+from mailyard.llm.work_tables import written
 
 
 @dataclass(frozen=True)
@@ -167,7 +167,6 @@ def find_secrets(
     null id are scanned by every rule; an empty table gives no rows.  A column
     named ``secrets`` is replaced.
     """
-    spark = docs.sparkSession
     queries = [trigram_query(rule.pattern) for rule in rules]
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     index = trigram_postings(texts, sorted({t for q in queries if q for grams in q for t in grams}))
@@ -178,9 +177,7 @@ def find_secrets(
     per_doc = index.select(F.inline(hits)).select("rule", F.explode("ids").alias("id"))
     candidates = per_doc.groupBy("id").agg(F.collect_set("rule").alias("rules"))
     # Written, so that the planner knows the size: few candidates are broadcast, many are joined by a shuffle.
-    folder = new_run_dir(spark, "secret_candidates")
-    candidates.write.parquet(folder)
-    candidates = spark.read.schema(candidates.schema).parquet(folder)
+    candidates = written(candidates, "secret_candidates")
 
     kept = [c for c in docs.columns if c != "secrets"]
     whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"))

@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailyard.session import new_run_dir
+from mailyard.llm.work_tables import written
 
 KEY_BITS, PROBE_BITS = 63, 10
 #: Bytes that a row takes in a shard besides its text.
@@ -86,7 +86,6 @@ def shard_by_bytes(
     null ids are rows like any other; other columns are ignored; an empty table
     gives no rows.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("_text"))
     keyed = texts.select(
         "id",
@@ -94,9 +93,7 @@ def shard_by_bytes(
         F.crc32(F.coalesce("_text", F.lit("")).cast("binary")).alias("text_crc32"),
         _order_key("id").alias("key"),
     )
-    folder = new_run_dir(spark, "shard_keys")
-    keyed.write.parquet(folder)
-    rows = spark.read.schema(keyed.schema).parquet(folder)
+    rows = written(keyed, "shard_keys")
     splitters = byte_splitters(rows, shards, tolerance)
 
     # Splitters past the last key do not fit a signed long and hold no rows.

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from mailyard.llm.arrow_text import text_slices
 from mailyard.operators.components import connected_components
-from mailyard.session import new_run_dir
+from mailyard.llm.work_tables import written
 
 BITS = 64
 SEED = 42
@@ -127,11 +127,7 @@ def near_duplicate_groups(
     id belongs to its text's group but never names it.  Other columns are
     ignored; an empty table gives no rows.
     """
-    spark = docs.sparkSession
-    folder = new_run_dir(spark, "fingerprints")
-    computed = fingerprints(docs, id_col, text_col, shingle).select(F.col(id_col).alias("id"), "fp")
-    computed.write.parquet(folder)
-    rows = spark.read.schema(computed.schema).parquet(folder)
+    rows = written(fingerprints(docs, id_col, text_col, shingle).select(F.col(id_col).alias("id"), "fp"), "fingerprints")
     nodes = rows.groupBy("fp").agg(F.min("id").alias("node")).filter("node is not null")
     groups = connected_components(nodes.select("node"), near_fingerprints(nodes, max_bits))
     named = nodes.join(groups, "node").select(F.col("fp"), F.col("component").alias("component_id"))
