@@ -178,6 +178,7 @@ def remove_repeated_passages(
     found = repeated_passages(docs, id_col, text_col, min_words)
     cuts = found.filter(F.size("removed") > 0).groupBy(F.col(id_col).alias("_id"))
     cuts = cuts.agg(F.array_sort(F.flatten(F.collect_list("removed"))).alias("_cuts"))
+    cuts = small_side(written(cuts, "passage_cuts"), MAX_BROADCAST_KEYS // 20)
     text = F.col(f"docs.{text_col}")
 
     def keep(done, cut):

@@ -87,6 +87,17 @@ def measure(texts: pa.Array, ngram_lengths: tuple[int, ...]) -> dict[str, np.nda
     return out
 
 
+def judge(
+    m: dict[str, np.ndarray], max_ngram_share: Mapping[int, float], max_line_share: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which texts fail the base rule, and which are kept."""
+    failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > BASE_PERCENT * m["n_words"])
+    kept = ~failed & (m["dup_line_chars"] <= max_line_share * m["word_chars"])
+    for n, share in max_ngram_share.items():
+        kept &= m[f"chars_{n}"] <= share * m["word_chars"]
+    return failed, kept
+
+
 def quality_report(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -108,10 +119,7 @@ def quality_report(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "_text"):
             m = measure(batch["_text"], tuple(limits))
-            failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > BASE_PERCENT * m["n_words"])
-            kept = ~failed & (m["dup_line_chars"] <= max_line_share * m["word_chars"])
-            for n, share in limits.items():
-                kept &= m[f"chars_{n}"] <= share * m["word_chars"]
+            failed, kept = judge(m, limits, max_line_share)
             yield pa.RecordBatch.from_arrays(
                 [batch["_id"], *(pa.array(m[c].astype(np.int64)) for c in counts), pa.array(failed), pa.array(kept)],
                 names=[id_col, *counts, "base_failed", "kept"],
@@ -121,3 +129,19 @@ def quality_report(
     id_type = rows.schema["_id"].dataType.simpleString()
     longs = ", ".join(f"{c} long" for c in counts)
     return rows.mapInArrow(run, f"`{id_col}` {id_type}, {longs}, base_failed boolean, kept boolean")
+
+
+def keep_good_documents(
+    docs: DataFrame,
+    text_col: str = "text",
+    max_ngram_share: Mapping[int, float] = MAX_NGRAM_SHARE,
+    max_line_share: float = MAX_LINE_SHARE,
+) -> DataFrame:
+    """The rows of ``docs`` whose text :func:`quality_report` keeps, with all their columns."""
+    limits = dict(max_ngram_share)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, text_col):
+            yield batch.filter(pa.array(judge(measure(batch[text_col], tuple(limits)), limits, max_line_share)[1]))
+
+    return docs.mapInArrow(run, docs.schema)

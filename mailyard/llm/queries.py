@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailyard.llm import packing, passages, quality, secrets, sentencepiece_codec, sharding, simhash, vectors
+from mailyard.llm import (
+    packing,
+    pages,
+    passages,
+    personal_data,
+    quality,
+    secrets,
+    sentencepiece_codec,
+    sharding,
+    simhash,
+    vectors,
+)
 from mailyard.llm.files import tokenizer_file
 
 
@@ -87,3 +98,24 @@ def shared_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links and groups of nearly equal embeddings within each label."""
     return vectors.near_vector_groups(_table(spark, root, "embeddings"))
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts of the exact patterns, and all spans."""
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+    found = personal_data.find_personal_data(_table(spark, root, "documents"))
+
+    def listed(spans: str):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"], s["end"])), ",")
+
+    counts = [
+        F.size(F.filter("certain", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
+        for i, kind in enumerate(personal_data.KINDS)
+    ]
+    return found.select("doc_id", *counts, F.sha2(listed("certain"), 256).alias("base_sha256"), listed("found").alias("spans"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = pages.extract_main_text(_table(spark, root, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

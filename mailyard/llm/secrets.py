@@ -197,3 +197,20 @@ def spans_text(spans: Column, kinds: list[str]) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     names = F.array(*map(F.lit, kinds))
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["rule"]], s["start"], s["end"])), ",")
+
+
+def redact_secrets(
+    docs: DataFrame, mark: str = "[secret]", id_col: str = "doc_id", text_col: str = "text", **options
+) -> DataFrame:
+    """``docs`` with each secret in the text replaced by ``mark``; every row and column stays."""
+    found = find_secrets(docs, id_col=id_col, text_col=text_col, **options)
+    text = F.col(f"`{text_col}`")
+
+    def keep(done: Column, span: Column) -> Column:
+        before = F.concat(done["kept"], F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.lit(mark))
+        kept = F.when(span["start"] >= done["at"], before).otherwise(done["kept"])
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), kept.alias("kept"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("kept"))
+    whole = F.aggregate("secrets", start, keep, lambda d: F.concat(d["kept"], F.substring(text, d["at"] + 1, F.length(text))))
+    return found.withColumn(text_col, F.when(F.size("secrets") > 0, whole).otherwise(text)).drop("secrets")

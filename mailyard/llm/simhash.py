@@ -26,9 +26,11 @@ from pyspark.sql import functions as F
 
 from mailyard.llm.arrow_text import text_slices
 from mailyard.operators.components import connected_components
-from mailyard.llm.work_tables import written
+from mailyard.llm.work_tables import small_side, written
 
 BITS = 64
+#: Lists of up to this many ids are broadcast; longer ones are joined by a shuffle.
+MAX_BROADCAST_IDS = 4_000_000
 SEED = 42
 
 
@@ -133,3 +135,12 @@ def near_duplicate_groups(
     named = nodes.join(groups, "node").select(F.col("fp"), F.col("component").alias("component_id"))
     digits = F.lower(F.lpad(F.hex("fp"), 16, "0"))
     return rows.join(named, "fp", "left").select(F.col("id").alias(id_col), digits.alias("fingerprint"), "component_id")
+
+
+def keep_one_of_each_group(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_bits: int = 2
+) -> DataFrame:
+    """The rows of ``docs`` that :func:`near_duplicate_groups` names a group after, and rows with a null id."""
+    groups = near_duplicate_groups(docs, id_col, text_col, shingle, max_bits)
+    dropped = written(groups.filter(F.col(id_col) != F.col("component_id")).select(id_col), "dropped_documents")
+    return docs.join(small_side(dropped, MAX_BROADCAST_IDS), id_col, "left_anti").select(docs.columns)
