@@ -119,7 +119,7 @@ class Page(HTMLParser):
 class TreeModel:
     """Log potentials of a parent's and child's states and of an element's evidence."""
 
-    def __init__(self, pages: Iterable[str], smoothing: float = 0.5):
+    def __init__(self, pages: Iterable[str], smoothing: float = 0.05):
         pairs, seen, states = Counter(), Counter(), Counter()
         for html in pages:
             page = Page(html)
@@ -131,7 +131,7 @@ class TreeModel:
                     pairs[page.label[page.parent[node]], state] += 1
         three = range(3)
         self.link = [
-            [log((pairs[p, c] + smoothing / 10) / (sum(pairs[p, x] for x in three) + smoothing)) for c in three] for p in three
+            [log((pairs[p, c] + smoothing) / (sum(pairs[p, x] for x in three) + 3 * smoothing)) for c in three] for p in three
         ]
         self.word = {
             word: [log((seen[word, s] + smoothing) / (states[s] + 2 * smoothing)) for s in three] for word in {w for w, _ in seen}
@@ -181,8 +181,8 @@ _FURNITURE = [
     ("div", "ad ads advert advertisement sponsored promo banner"),
     ("div", "notice cookie consent alert popup modal warning"),
     ("form", "form search login newsletter subscribe signup contact"),
-    ("section", "comments comment comment-list respond discussion replies"),
-    ("div", "share social tags meta sidebar menu comments footer header related"),
+    ("section", "comments comment comment-list respond discussion replies reply thread disqus feedback"),
+    ("div", "share social buttons tags meta sidebar menu comments footer header related"),
 ]
 
 
@@ -202,9 +202,9 @@ def labelled_pages(count: int = 600, seed: int = 7) -> list[str]:
         names = names.split()
         links = [f"<a>{words(1, 3)}</a>" for _ in range(rng.randint(1, 7))]
         kind = rng.random()
-        if kind < 0.35:
+        if kind < 0.2:
             inside = element("ul", FURNITURE, "".join(element("li", FURNITURE, x) for x in links))
-        elif kind < 0.7:
+        elif kind < 0.8:
             inside = "".join(element(rng.choice(["p", "p", "div", "h3", "h1"]), FURNITURE, words(1, 40)) for _ in range(rng.randint(1, 4)))
         else:
             inside = words(2, 25)
