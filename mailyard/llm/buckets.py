@@ -30,7 +30,7 @@ def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def compare_in_buckets(
-    rows: DataFrame, bucket: str, member: str, compare: Compare, schema: str, block: int = 1000
+    rows: DataFrame, bucket: str, member: str, compare: Compare, schema: str, block: int = 500
 ) -> DataFrame:
     """Call ``compare`` so that any two members of a bucket meet in exactly one call as a pair.
 
@@ -63,3 +63,18 @@ def due_pairs(side: np.ndarray) -> np.ndarray:
     """Boolean matrix of the pairs that a call has to judge, each once."""
     upper = np.triu(np.ones((len(side), len(side)), bool), 1)
     return upper & (side[:, None] != side[None, :]) if side.min() != side.max() else upper
+
+
+def shared_members(sets: list[list[int]], size: int, chunk: int = 4096) -> np.ndarray:
+    """How many members each two sets of distinct numbers below ``size`` share."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    member = np.fromiter((m for s in sets for m in s), np.int64, len(owner))
+    order = np.argsort(member, kind="stable")
+    owner, member = owner[order], member[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, size, chunk):
+        a, b = np.searchsorted(member, [low, low + chunk])
+        held = np.zeros((len(sets), min(chunk, size - low)), np.float32)
+        held[owner[a:b], member[a:b] - low] = 1
+        shared += held @ held.T
+    return shared

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailyard.llm.arrow_text import SpanHasher, Words, mix, text_slices, utf8, window_hashes
-from mailyard.llm.buckets import compare_in_buckets, due_pairs
+from mailyard.llm.buckets import compare_in_buckets, due_pairs, shared_members
 from mailyard.llm.work_tables import small_side, written
 from mailyard.operators.components import connected_components
 
@@ -31,7 +31,7 @@ SHINGLE, SIMILARITY, BANDS = 5, 0.8, 3
 #: and last sentence to the text around it, so this is about half of the 50 words looked for.
 MIN_WORDS = 25
 #: Tables of up to this many 8-byte keys are broadcast; larger ones are joined by a shuffle.
-MAX_BROADCAST_KEYS = 4_000_000
+MAX_BROADCAST_KEYS = 3_000_000
 
 _STOP = np.zeros(256, bool)
 _STOP[np.frombuffer(b".!?", np.uint8)] = True
@@ -108,12 +108,9 @@ def paragraphs(docs: DataFrame) -> DataFrame:
 def similar_texts(table: pa.Table) -> pa.Table | None:
     """Links ``(a, b)`` between texts whose shingle sets have a Jaccard similarity of 0.8 or more."""
     words = [t.split() for t in table["text"].to_pylist()]
-    sets = [set(zip(*(w[i:] for i in range(SHINGLE)), strict=False)) for w in words]
     code: dict[tuple, int] = {}
-    cells = [(i, code.setdefault(s, len(code))) for i, each in enumerate(sets) for s in each]
-    held = np.zeros((len(sets), len(code)), np.float32)
-    held[tuple(np.array(cells).T)] = 1
-    shared, size = held @ held.T, held.sum(1)
+    sets = [[code.setdefault(s, len(code)) for s in set(zip(*(w[i:] for i in range(SHINGLE)), strict=False))] for w in words]
+    shared, size = shared_members(sets, len(code)), np.array([len(s) for s in sets])
     alike = shared >= SIMILARITY * (size[:, None] + size[None, :] - shared) - 1e-4
     a, b = np.nonzero(alike & due_pairs(table["side"].to_numpy()))
     if not len(a):
@@ -178,7 +175,7 @@ def remove_repeated_passages(
     found = repeated_passages(docs, id_col, text_col, min_words)
     cuts = found.filter(F.size("removed") > 0).groupBy(F.col(id_col).alias("_id"))
     cuts = cuts.agg(F.array_sort(F.flatten(F.collect_list("removed"))).alias("_cuts"))
-    cuts = small_side(written(cuts, "passage_cuts"), MAX_BROADCAST_KEYS // 20)
+    cuts = small_side(written(cuts, "passage_cuts"), MAX_BROADCAST_KEYS // 15)
     text = F.col(f"docs.{text_col}")
 
     def keep(done, cut):

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailyard.llm.buckets import compare_in_buckets, due_pairs
+from mailyard.llm.buckets import compare_in_buckets, due_pairs, shared_members
 from mailyard.llm.work_tables import small_side, written
 from mailyard.operators.components import connected_components
 
@@ -93,13 +93,8 @@ def link_leaf(table: pa.Table) -> pa.Table | None:
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     near = unit @ unit.T >= SIMILARITY
     code: dict[int, int] = {}
-    earlier = [
-        (i, code.setdefault(x, len(code))) for i, all_ in enumerate(table["leaves"].to_pylist()) for x in all_ if x < leaf
-    ]
-    if earlier:
-        held = np.zeros((len(unit), len(code)), np.float32)
-        held[tuple(np.array(earlier).T)] = 1
-        near &= held @ held.T == 0
+    earlier = [[code.setdefault(x, len(code)) for x in own if x < leaf] for own in table["leaves"].to_pylist()]
+    near &= shared_members(earlier, len(code)) == 0
     near &= due_pairs(table["side"].to_numpy())
     near |= near.T
     rows = np.flatnonzero(near.any(1))

@@ -14,7 +14,7 @@ from mailyard.session import new_run_dir
 def written(df: DataFrame, kind: str) -> DataFrame:
     """``df``, written to a fresh folder and read back."""
     folder = new_run_dir(df.sparkSession, kind)
-    df.write.option("compression", "zstd").parquet(folder)
+    df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
