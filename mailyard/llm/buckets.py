@@ -78,3 +78,12 @@ def shared_members(sets: list[list[int]], size: int, chunk: int = 4096) -> np.nd
         held[owner[a:b], member[a:b] - low] = 1
         shared += held @ held.T
     return shared
+
+
+def joined_to(near: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """The smallest rank that each row reaches over the links of a symmetric matrix."""
+    while True:
+        least = np.minimum(rank, np.where(near, rank, len(rank)).min(1))
+        if (least == rank).all():
+            return rank
+        rank = least

@@ -27,7 +27,7 @@ from mailyard.llm.files import read_bytes
 from mailyard.llm.work_tables import written
 
 #: Words repeat, so larger slices of text have fewer distinct ones to segment.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 _VOCABULARIES: dict[int, ByteBpe] = {}
 
 

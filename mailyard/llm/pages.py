@@ -215,7 +215,8 @@ def labelled_pages(count: int = 600, seed: int = 7) -> list[str]:
         for _ in range(rng.randint(1, 14)):
             kind = rng.random()
             if kind < 0.7:
-                parts.append(element("p", MAIN, words(1, 90)))
+                linked = rng.random() < 0.15
+                parts.append(element("p", MAIN, f"{words(1, 3)} <a>{words(2, 9)}</a>" if linked else words(1, 90)))
             elif kind < 0.8:
                 parts.append(element(rng.choice(["h2", "h3", "blockquote", "pre"]), MAIN, words(1, 20)))
             elif kind < 0.87:

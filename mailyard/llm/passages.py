@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailyard.llm.arrow_text import SpanHasher, Words, mix, text_slices, utf8, window_hashes
-from mailyard.llm.buckets import compare_in_buckets, due_pairs, shared_members
+from mailyard.llm.buckets import compare_in_buckets, due_pairs, joined_to, shared_members
 from mailyard.llm.work_tables import small_side, written
 from mailyard.operators.components import connected_components
 
@@ -106,17 +106,17 @@ def paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def similar_texts(table: pa.Table) -> pa.Table | None:
-    """Links ``(a, b)`` between texts whose shingle sets have a Jaccard similarity of 0.8 or more."""
+    """One link for each text that a Jaccard similarity of 0.8 or more joins to an earlier one, directly or not."""
     words = [t.split() for t in table["text"].to_pylist()]
     code: dict[tuple, int] = {}
     sets = [[code.setdefault(s, len(code)) for s in set(zip(*(w[i:] for i in range(SHINGLE)), strict=False))] for w in words]
     shared, size = shared_members(sets, len(code)), np.array([len(s) for s in sets])
     alike = shared >= SIMILARITY * (size[:, None] + size[None, :] - shared) - 1e-4
-    a, b = np.nonzero(alike & due_pairs(table["side"].to_numpy()))
-    if not len(a):
-        return None
+    linked = alike & due_pairs(table["side"].to_numpy())
+    group = joined_to(linked | linked.T, np.arange(len(sets)))
+    rows = np.flatnonzero(group != np.arange(len(sets)))
     same = table["same"].to_numpy()
-    return pa.table({"a": same[a], "b": same[b]})
+    return pa.table({"a": same[rows], "b": same[group[rows]]}) if len(rows) else None
 
 
 def repeated_passages(

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailyard.llm.buckets import compare_in_buckets, due_pairs, shared_members
+from mailyard.llm.buckets import compare_in_buckets, due_pairs, joined_to, shared_members
 from mailyard.llm.work_tables import small_side, written
 from mailyard.operators.components import connected_components
 
@@ -54,7 +54,7 @@ def projections(entries: DataFrame) -> DataFrame:
     return entries.select("node", "bucket", "vector").mapInArrow(run, f"node {node_type}, bucket long, at array<float>")
 
 
-def forest_leaves(entries: DataFrame, leaf_size: int = LEAF_SIZE) -> DataFrame:
+def forest_leaves(entries: DataFrame, leaf_size: int) -> DataFrame:
     """``(node, leaf long)``: every leaf of every tree that an entry falls into.
 
     All trees grow one level per round.  A leaf stays as it is if it is small, or
@@ -103,12 +103,7 @@ def link_leaf(table: pa.Table) -> pa.Table | None:
     near = near[np.ix_(rows, rows)]
     nodes = table["node"].to_numpy()[rows]
     linked = near @ table["n"].to_numpy()[rows]
-    order = np.argsort(np.argsort(nodes))
-    while True:
-        least = np.minimum(order, np.where(near, order, len(order)).min(1))
-        if (least == order).all():
-            break
-        order = least
+    order = joined_to(near, np.argsort(np.argsort(nodes)))
     return pa.table({"a": nodes, "b": np.sort(nodes)[order], "linked": linked})
 
 
@@ -139,7 +134,7 @@ def near_vector_groups(
         F.first(F.xxhash64("label", F.size("vector"))).alias("bucket"),
     )
     entries = written(entries.filter("node is not null"), "vectors")
-    leaves = written(forest_leaves(entries), "leaves")
+    leaves = written(forest_leaves(entries, LEAF_SIZE), "leaves")
     members = entries.join(leaves.groupBy("node").agg(F.collect_set("leaf").alias("leaves")), "node")
     members = members.select("node", "n", "vector", "leaves", F.explode("leaves").alias("leaf"))
     node_type = entries.schema["node"].dataType.simpleString()
