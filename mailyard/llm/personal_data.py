@@ -203,9 +203,14 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 def fit_field(docs: DataFrame, id_col: str, text_col: str, sample: int = SAMPLE_DOCUMENTS) -> SkipChainField:
-    """Fit on up to ``sample`` documents with a digit or ``@``, the ones whose ids have the smallest hashes."""
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    some = rows.filter(F.regexp_like("text", F.lit("[0-9@]"))).orderBy(F.xxhash64("id"), "text").limit(sample).collect()
+    """Fit on up to ``sample`` documents with a digit or ``@``, the ones whose ids have the smallest hashes.
+
+    Only hashes are ranked; the texts of the chosen documents alone reach the driver.
+    """
+    rows = docs.select(F.xxhash64(id_col).alias("rank"), F.col(text_col).cast("string").alias("text"))
+    rows = rows.filter(F.regexp_like("text", F.lit("[0-9@]")))
+    last = rows.select("rank").orderBy("rank").limit(sample).agg(F.max("rank")).first()[0]
+    some = rows.filter(F.col("rank") <= last).limit(sample).collect() if last is not None else []
     return SkipChainField([Tokens.of(r["text"], certain_spans(r["text"])) for r in some])
 
 
