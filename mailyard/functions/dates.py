@@ -6,12 +6,11 @@ collapse to one space::
     [weekday ","] day month-abbrev year hh:mm[:ss] zone
 
 * month: English three-letter abbreviation, any case;
-* year: four digits, or two digits (below 50 -> 20xx, else 19xx), or three
-  digits (+1900, the RFC 5322 obsolete form);
+* year: four digits, or two digits (below 50 -> 20xx, else 19xx);
 * zone: ``+hhmm`` / ``-hhmm`` or one of the named zones below.
 
 Anything else, out-of-range fields (hour 24, second 60, 30 February, zone
-minutes 60) and empty or NULL text give NULL.  Everything is built from
+hour 24 or minutes 60) and empty or NULL text give NULL.  Everything is built from
 built-in functions and runs in the JVM; no Python is involved.
 """
 
@@ -40,18 +39,37 @@ MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct",
 
 _DATE_PATTERN = (
     r"^(?:(?i:mon|tue|wed|thu|fri|sat|sun) ?, ?)?"
-    r"(\d{1,2}) ([A-Za-z]{3}) (\d{2,4}) "
+    r"(\d{1,2}) ([A-Za-z]{3}) (\d{4}|\d{2}) "
     r"(\d{1,2}):(\d{2})(?::(\d{2}))? "
     r"([+-]\d{4}|[A-Za-z]+)$"
 )
 
 
 def _clean(text: Column) -> Column:
-    no_comments = F.regexp_replace(text, r"\([^()]*\)", " ")
-    no_comments = F.regexp_replace(no_comments, r"\([^()]*\)", " ")
+    """``text`` without comments, white-space runs as one space.
+
+    One pass removes plain comments.  Only text that still holds a closed pair,
+    so a nested comment, is read piece by piece with the depth tracked.
+    """
+    flat = F.regexp_replace(text, r"\([^()]*\)", " ")
+    nested = flat.rlike(r"\([^()]*\)")
+    no_comments = F.when(nested, _without_nested_comments(text)).otherwise(flat)
     return F.trim(F.regexp_replace(no_comments, r"\s+", " "))
 
 
+def _without_nested_comments(text: Column) -> Column:
+    def step(state: Column, piece: Column) -> Column:
+        opens, closes = piece == "(", piece == ")"
+        depth = state["depth"] + F.when(opens, 1).when(closes, -1).otherwise(0)
+        outside = (state["depth"] == 0) & ~opens
+        kept = F.concat(state["kept"], F.when(outside, piece).otherwise(F.when(depth == 0, " ").otherwise("")))
+        return F.struct(F.greatest(depth, F.lit(0)).alias("depth"), kept.alias("kept"))
+
+    pieces = F.regexp_extract_all(text, F.lit(r"[()]|[^()]+"), F.lit(0))
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("kept"))
+    return F.aggregate(pieces, start, step, lambda state: state["kept"])
+
+
 def _zone_seconds(zone: Column) -> Column:
     numeric = zone.rlike(r"^[+-]\d{4}$")
     hh = F.substring(zone, 2, 2).cast("int")
@@ -61,7 +79,7 @@ def _zone_seconds(zone: Column) -> Column:
         *[item for name, hours in NAMED_ZONES.items() for item in (F.lit(name), F.lit(hours * 3600))]
     )
     return (
-        F.when(numeric & (mm < 60), sign * (hh * 3600 + mm * 60))
+        F.when(numeric & (hh < 24) & (mm < 60), sign * (hh * 3600 + mm * 60))
         .when(~numeric, named[F.upper(zone)])
     )
 
@@ -76,7 +94,6 @@ def _instant(parts: Column) -> Column:
     year_num = year_raw.cast("int")
     year = (
         F.when(F.length(year_raw) == 4, year_num)
-        .when(F.length(year_raw) == 3, year_num + 1900)
         .when(year_num < 50, year_num + 2000)
         .otherwise(year_num + 1900)
     )

@@ -33,6 +33,10 @@ CASES = [
     ("1 April 2015 10:00:00 +0000", None),
     ("1 Apr 2015 10:00:00", None),
     ("<20150401@example>", None),
+    ("1 Apr 2015 10:00:00 +0000 (a (b (c (d) e)) f)", datetime(2015, 4, 1, 10, 0, 0)),
+    ("1 (x (y (z))) Apr 2015 10:00:00 GMT", datetime(2015, 4, 1, 10, 0, 0)),
+    ("1 Apr 115 10:00:00 +0000", None),
+    ("1 Apr 2015 10:00:00 +9900", None),
 ]
 
 
