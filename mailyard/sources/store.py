@@ -111,7 +111,7 @@ class MailStore:
             complete = [n for n in names if path_exists(spark, f"{snaps}/{n}/_SUCCESS")]
             if complete:
                 return spark.read.schema(schemas.MAIL_HOSTS).parquet(f"{snaps}/{complete[-1]}")
-        if self.seed:
+        if self.seed and table_path(spark, self.seed, "mail_hosts"):
             return read_table(spark, self.seed, "mail_hosts")
         return spark.createDataFrame([], schemas.MAIL_HOSTS)
 

@@ -38,24 +38,13 @@ def read_table(
 ) -> DataFrame:
     """Read table ``name`` under ``root`` with its fixed schema.
 
-    Missing tables read as empty, so a fresh store behaves like one with no
-    rows yet.  Batch sub-folder columns are dropped.
+    A missing table is an error, so a mistyped folder never reads as an empty
+    archive.  Batch sub-folder columns are dropped.
     """
     schema = schema or schemas.TABLES[name]
     path = table_path(spark, root, name)
     if path is None:
-        return spark.createDataFrame([], schema)
+        raise FileNotFoundError(f"no table {name} under {root}")
     df = spark.read.schema(schema).parquet(path)
     return df.select(*schema.fieldNames())
 
-
-def read_tables(
-    spark: SparkSession, roots: list[str], name: str, schema: StructType | None = None
-) -> DataFrame:
-    """The union of table ``name`` over several roots (seed plus appended runs)."""
-    schema = schema or schemas.TABLES[name]
-    paths = [p for p in (table_path(spark, r, name) for r in roots) if p is not None]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).parquet(*paths)
-    return df.select(*schema.fieldNames())

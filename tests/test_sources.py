@@ -3,11 +3,11 @@
 The messages written here are made up for the test.
 """
 
-import os
+import pytest
 
-from conftest import rows_of
 from mailyard.operators.parse import parse_raw
 from mailyard.sources.raw import mailboxes, raw_scan, read_eml_export, read_raw, since
+from mailyard.sources.store import MailStore
 from mailyard.sources.tables import read_table
 
 
@@ -42,7 +42,7 @@ def test_since_pushes_cutoff_into_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(internal_ts), GreaterThanOrEqual(internal_ts" in plan
 
 
-def test_missing_table_reads_empty(spark, tmp_path):
-    assert read_table(spark, str(tmp_path), "mail_hosts").count() == 0
-    assert rows_of(read_table(spark, str(tmp_path), "reject_log")) == []
-    assert os.path.isdir(tmp_path)
+def test_missing_table_is_an_error_outside_a_store(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, str(tmp_path), "mail_hosts")
+    assert MailStore(str(tmp_path)).read(spark, "reject_log").count() == 0
