@@ -194,13 +194,11 @@ def delivery_lag(spark: SparkSession, root: str) -> DataFrame:
     """Lag between the Date header and the server's delivery time per raw message.
 
     ``late`` above one day, ``future`` when the Date is more than an hour
-    after delivery.  Headers are read the way the parse job reads them, but
-    the body is not decoded, so a message whose body cannot be stored still
-    counts when its Date is readable.  Messages without a readable Date
-    (including empty ones) are left out.
+    after delivery.  Messages that the parse job cannot store and those without
+    a readable Date are left out.
     """
     raw = read_raw(spark, root).withColumn("mailbox", clean_mailbox(F.col("mailbox")))
-    dated = parse_raw(raw, with_body=False).filter(F.col("sent_ts").isNotNull())
+    dated = parse_raw(raw).filter(F.col("sent_ts").isNotNull())
     lag = F.expr("(unix_micros(internal_ts) - unix_micros(sent_ts)) div 1000000")
     rows = dated.select("mailbox", "uid", "sent_ts", "internal_ts", lag.alias("lag_seconds"))
     # Copies parse to identical rows: drop them here, on small rows, not on message bytes.
@@ -340,7 +338,8 @@ def sync_batch(
     3. append storable messages, then rejects, then the new messages'
        addresses, each as batch ``batch_id``.
 
-    Re-running the same batch id rewrites the same rows.  Returns the
+    Re-running the same batch id rewrites the same rows.  A message that still
+    fails for a reason already logged is not logged again.  Returns the
     appended messages, read back from the store.
     """
     stored = store.read(spark, "stored_messages", exclude_batch=batch_id)
@@ -350,7 +349,11 @@ def sync_batch(
     parsed = parse_raw(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.append(stored_rows(parsed), "stored_messages", batch_id)
-        rejects = reject_rows(parsed).withColumn("rejected_at", F.current_timestamp())
+        logged = store.read(spark, "reject_log", exclude_batch=batch_id).select(
+            *(F.col(c).alias(f"_{c}") for c in (*MESSAGE_KEY, "error"))
+        )
+        again = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*MESSAGE_KEY, "error")]
+        rejects = reject_rows(parsed).join(logged, again, "left_anti").withColumn("rejected_at", F.current_timestamp())
         store.append(rejects, "reject_log", batch_id)
     finally:
         parsed.unpersist()

@@ -102,10 +102,9 @@ HOST_COUNTS = StructType(
 def _sender_hosts(first_seen: DataFrame) -> DataFrame:
     """One row per (message, distinct From host) of arriving messages.
 
-    From is read the way the parse job reads headers; the body is not
-    decoded, since only the sender matters here.
+    Messages that the parse job cannot store have no sender here either.
     """
-    parsed = parse_raw(first_seen, with_body=False)
+    parsed = parse_raw(first_seen)
     hosts = F.array_distinct(F.transform(address_matches(F.col("from_raw")), lambda m: m["host_name"]))
     return parsed.select("mailbox", "uid", "internal_ts", F.explode(hosts).alias("host_name"))
 

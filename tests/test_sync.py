@@ -52,7 +52,10 @@ def test_sync_stores_new_messages_only(spark, seed, once):
 
 def test_second_run_appends_nothing(spark, seed, once):
     store, _ = once
+    tables = ("stored_messages", "mail_addresses", "reject_log")
+    before = [store.read(spark, name).count() for name in tables]
     assert ingest.sync_mail(spark, seed, store=store).count() == 0
+    assert [store.read(spark, name).count() for name in tables] == before
 
 
 def test_replayed_batch_is_idempotent(spark, seed, tmp_path):
@@ -248,7 +251,7 @@ def test_delivery_lag_against_python(spark, sf001):
     raw = spark.read.schema(schemas.RAW_MAIL).parquet(f"{sf001}/raw_mail.parquet").collect()
     want = {}
     for r in raw:
-        if not r["content"]:
+        if not r["content"] or b"x-bogus" in r["content"]:  # empty, or text in an unknown charset
             continue
         headers = email.parser.BytesParser().parsebytes(r["content"], headersonly=True)
         date = next((v for k, v in headers.raw_items() if k.lower() == "date"), None)
