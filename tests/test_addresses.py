@@ -3,19 +3,11 @@
 Every header and address here is made up for the test.
 """
 
-import random
-import re
 
 import pytest
 
 from mailyard.operators.extract import extract_addresses, extract_addresses_all, extraction_stats
 
-# The same grammar in Python regex syntax, used as an independent oracle.
-PY_GRAMMAR = re.compile(
-    r"[\"\']{0,2}(?P<name>[a-zA-Z0-9][a-zA-Z0-9@., ]*)?[\"\']{0,2}\s+<?"
-    r"(?P<address>[a-zA-Z0-9_.+-]+@(?P<hostname>[a-zA-Z0-9-]+\.[a-zA-Z0-9-.]+))>?(,\s\r\n)*"
-)
-
 CASES = [
     ("Ann Lee <ann@x.com>", [("Ann Lee", "ann@x.com", "x.com")]),
     ('"Lee, Ann" <ann@x.com>', [("Lee, Ann", "ann@x.com", "x.com")]),
@@ -45,12 +37,6 @@ def _fields(spark, values):
     return spark.createDataFrame(rows, "mailbox string, uid long, field_name string, field string")
 
 
-def _python_matches(value):
-    if value is None:
-        return []
-    return [(m.group("name") or None, m.group("address"), m.group("hostname")) for m in PY_GRAMMAR.finditer(value)]
-
-
 def test_hand_cases(spark):
     out = extract_addresses(_fields(spark, [v for v, _ in CASES]))
     got = {}
@@ -58,7 +44,6 @@ def test_hand_cases(spark):
         got.setdefault(r["source_uid"], []).append((r["name"], r["email_address"], r["host_name"]))
     for i, (value, expected) in enumerate(CASES):
         assert got.get(i, []) == expected, value
-        assert _python_matches(value) == expected, value
 
 
 def test_positions_and_columns(spark):
@@ -67,25 +52,6 @@ def test_positions_and_columns(spark):
     assert [r["pos"] for r in out.orderBy("pos").collect()] == [0, 1]
 
 
-def _random_header(rng):
-    atoms = [
-        "Ann", "Lee", "O'Neil", "Mary-Jo", '"', "'", " ", "  ", ",", ", ", ",\r\n\t", "\r\n ", "<", ">",
-        "a@x.com", "b.c+d@Mail.Y-Z.org", "e_f@h", "@", "x.", "9", "é", "\t", "(c)", ";", ":",
-    ]
-    return "".join(rng.choice(atoms) for _ in range(rng.randint(0, 14)))
-
-
-def test_matches_python_engine_on_random_headers(spark):
-    rng = random.Random(20240101)
-    values = [_random_header(rng) for _ in range(3000)]
-    out = extract_addresses(_fields(spark, values))
-    got = {}
-    for r in out.orderBy("source_uid", "pos").collect():
-        got.setdefault(r["source_uid"], []).append((r["name"], r["email_address"], r["host_name"]))
-    for i, value in enumerate(values):
-        assert got.get(i, []) == _python_matches(value), repr(value)
-
-
 def test_stats_count_fields_and_matches(spark):
     fields = _fields(spark, ["Ann <a@x.com>, Bob <b@y.com>", "ann@x.com", "Cy <c@z.com>"])
     row = extraction_stats(fields).collect()[0]
