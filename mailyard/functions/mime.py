@@ -22,6 +22,8 @@ from __future__ import annotations
 import codecs
 import email
 import email.parser
+import hashlib
+import re
 from email.message import Message
 
 EMPTY_MESSAGE = "empty message"
@@ -62,17 +64,10 @@ def header_values(msg: Message, names: dict[str, str]) -> dict[str, str | None]:
     return found
 
 
-def _decode_part(part: Message, in_attached_message: bool = False) -> str:
+def _decode_part(part: Message) -> str:
     payload = part.get_payload(decode=True)
     if not isinstance(payload, bytes):
         payload = b""
-    if in_attached_message:
-        # An attached message's serialisation ends with a line break that
-        # belongs to the enclosing part, not to the attached text.
-        if payload.endswith(b"\r\n"):
-            payload = payload[:-2]
-        elif payload.endswith(b"\n"):
-            payload = payload[:-1]
     charset = part.get_content_charset()
     if not charset:
         return payload.decode("utf-8", "ignore")
@@ -83,22 +78,13 @@ def _decode_part(part: Message, in_attached_message: bool = False) -> str:
         raise UnknownCharset(charset) from exc
 
 
-def _walk(part: Message, in_attached_message: bool = False):
-    """Depth-first parts, like ``Message.walk``, flagging the body of an attached message."""
-    yield part, in_attached_message
-    if part.is_multipart():
-        is_message = part.get_content_maintype() == "message"
-        for sub in part.get_payload():
-            yield from _walk(sub, is_message)
-
-
 def message_body(msg: Message) -> str:
     """The stored text body of a parsed message (see the module docstring)."""
     if msg.is_multipart():
-        for part, attached in _walk(msg):
+        for part in msg.walk():
             disposition = str(part.get("Content-Disposition"))
             if part.get_content_type() == "text/plain" and "attachment" not in disposition:
-                return _decode_part(part, attached)
+                return _decode_part(part)
         return ""
     return _decode_part(msg)
 
@@ -134,3 +120,41 @@ def parse_message(content: bytes | None, with_body: bool = True) -> dict[str, st
         result["to_raw"] = ""
     result["body"] = body
     return result
+
+
+# One parameter of a header value: its name, then a quoted or a plain value.
+_PARAMETER = re.compile(r';\s*([^\s=;]+)\s*=\s*("(?:\\.|[^"\\])*"|[^;]*)', re.DOTALL)
+
+
+def _file_name(disposition: str) -> str | None:
+    """The plain ``filename`` parameter without its quotes; nothing in it is decoded."""
+    for name, value in _PARAMETER.findall(disposition):
+        if name.lower() == "filename":
+            value = value.strip()
+            return value[1:-1] if len(value) > 1 and value[0] == value[-1] == '"' else value
+    return None
+
+
+def attachments(content: bytes | None) -> list[dict]:
+    """The attached files of one raw message, depth-first, with their bytes.
+
+    An attachment is a part without parts of its own whose Content-Disposition
+    holds the text ``attachment``: the parts that ``message_body`` passes over.
+    """
+    found = []
+    for part in email.message_from_bytes(content or b"").walk():
+        disposition = _as_text(part.get("Content-Disposition", ""))
+        if part.is_multipart() or "attachment" not in disposition:
+            continue
+        data = part.get_payload(decode=True) or b""
+        found.append(
+            {
+                "part": len(found),
+                "file_name": _file_name(disposition),
+                "content_type": part.get_content_type(),
+                "size_bytes": len(data),
+                "sha256": hashlib.sha256(data).hexdigest(),
+                "content": data,
+            }
+        )
+    return found

@@ -26,6 +26,7 @@ from mailyard.functions.headers import angle_id, first_header, header_block
 from mailyard.operators.components import connected_components
 from mailyard.operators.keys import MESSAGE_KEY, belonging, clean_mailbox
 from mailyard.operators.similarity import similar_pairs
+from mailyard.operators.threads import threads
 from mailyard.plans import inputs
 from mailyard.session import ensure_checkpoint_dir
 from mailyard.sources.raw import read_raw
@@ -67,7 +68,7 @@ def approx_top_sender_hosts(spark: SparkSession, root: str, share: float = 0.01)
 
 def approx_body_length_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Approximate body-length quantiles per folder (rank error about 1/accuracy)."""
-    msgs = inputs.messages(spark, root, "body").select("mailbox", F.length("body").alias("n"))
+    msgs = inputs.messages(spark, root, "body_chars").select("mailbox", F.col("body_chars").alias("n"))
     sketched = msgs.groupBy("mailbox").agg(
         F.percentile_approx("n", F.array(*[F.lit(q) for q in QUANTILES]), accuracy).alias("qs")
     )
@@ -96,43 +97,21 @@ def near_duplicate_bodies(spark: SparkSession, root: str, threshold: float = 0.8
 
 # -- threads and clusters -----------------------------------------------------
 
-def _node(kind: int, mailbox, uid):
-    return F.struct(F.lit(kind).alias("k"), mailbox.alias("mailbox"), uid.cast("long").alias("uid"))
-
-
 def reply_threads(spark: SparkSession, root: str) -> DataFrame:
-    """Conversation threads: components of In-Reply-To -> Message-ID links.
-
-    A Message-ID that is both some message's id and some message's
-    In-Reply-To becomes a hub node linked to all of those messages, which
-    connects exactly the messages the pairwise links would connect.
-    """
+    """Conversation threads: components of In-Reply-To -> Message-ID links."""
     raw = read_raw(spark, root).select(
         clean_mailbox(F.col("mailbox")).alias("mailbox"), "uid", header_block(F.col("content")).alias("h")
     )
-    msgs = raw.repartition(*MESSAGE_KEY).distinct().select(
+    ensure_checkpoint_dir(spark)
+    msgs = raw.select(
         "mailbox",
         "uid",
         angle_id(first_header(F.col("h"), "Message-ID")).alias("mid"),
         angle_id(first_header(F.col("h"), "In-Reply-To")).alias("irt"),
-    )
-    msgs = msgs.checkpoint()
-    ids = msgs.select(F.col("mid").alias("hub")).filter(F.col("hub").isNotNull()).distinct()
-    replied = msgs.select(F.col("irt").alias("hub")).filter(F.col("hub").isNotNull()).distinct()
-    hubs = ids.join(replied, "hub")
-    node = _node(0, F.col("mailbox"), F.col("uid"))
-    hub_node = _node(1, F.col("hub"), F.lit(0))
-    by_id = msgs.join(hubs, msgs["mid"] == hubs["hub"]).select(node.alias("a"), hub_node.alias("b"))
-    by_reply = msgs.join(hubs, msgs["irt"] == hubs["hub"]).select(node.alias("a"), hub_node.alias("b"))
-    nodes = msgs.select(node.alias("node"))
-    comp = connected_components(nodes, by_id.unionByName(by_reply))
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("thread_size"))
-    return comp.join(sizes, "component").select(
-        F.col("node.mailbox").alias("mailbox"),
-        F.col("node.uid").alias("uid"),
-        F.concat(F.col("component.mailbox"), F.lit("/"), F.col("component.uid").cast("string")).alias("thread_id"),
-        "thread_size",
-    )
+    ).repartition(*MESSAGE_KEY).distinct().checkpoint()
+    found = threads(msgs)
+    sizes = found.groupBy("thread_id").agg(F.count(F.lit(1)).alias("thread_size"))
+    return found.join(sizes, "thread_id").select("mailbox", "uid", "thread_id", "thread_size")
 
 
 def correspondent_components(spark: SparkSession, root: str, exclude: list[str] | None = None) -> DataFrame:

@@ -26,11 +26,9 @@ from mailyard.operators.fields import pending_fields as pending
 from mailyard.operators.keys import MESSAGE_KEY, clean_mailbox, distinct_addresses, distinct_messages
 from mailyard.operators.parse import parse_raw, reject_rows, stored_rows
 from mailyard.plans import inputs
-from mailyard.session import new_run_dir
 from mailyard.sources.raw import raw_scan as scan_raw
 from mailyard.sources.raw import read_raw, since
-from mailyard.sources.store import MailStore, new_batch_id
-from mailyard.sources.tables import read_table
+from mailyard.sources.store import MailStore, archive_table, new_batch_id
 
 CUTOFF = "2015-04-01"
 
@@ -40,10 +38,6 @@ PARSED_ORDER = [
 ]
 
 
-def _store(spark: SparkSession, root: str, store: MailStore | None, kind: str) -> MailStore:
-    return store or MailStore(root=new_run_dir(spark, kind), seed=root)
-
-
 # -- scans and key sets -------------------------------------------------------
 
 def raw_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -182,7 +176,7 @@ def parse_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_rejects(spark: SparkSession, root: str, store: MailStore | None = None) -> DataFrame:
     """Raw messages that cannot be stored, with the reason; written to the reject table."""
-    store = _store(spark, root, store, "parse_rejects")
+    store = inputs.store_to_update(spark, root, store, "parse_rejects")
     parsed = parse_messages(spark, root)
     batch = new_batch_id()
     rejects = reject_rows(parsed).withColumn("rejected_at", F.current_timestamp())
@@ -304,7 +298,7 @@ def process_pending_addresses(spark: SparkSession, root: str, store: MailStore |
     ``extraction_runs`` table.  A field with no match stays pending; a
     second run appends nothing new.  Returns the appended rows.
     """
-    store = _store(spark, root, store, "process_pending_addresses")
+    store = inputs.store_to_update(spark, root, store, "process_pending_addresses")
     batch = new_batch_id()
     return _extract_pending(spark, store, batch)
 
@@ -324,6 +318,22 @@ def _extract_pending(spark: SparkSession, store: MailStore, batch: str) -> DataF
 
 # -- the sync -----------------------------------------------------------------
 
+def parse_keys(raw: DataFrame, keys: DataFrame, broadcast_keys: int = 500_000) -> DataFrame:
+    """Parse the messages of ``raw`` whose key is in ``keys``, one row per key.
+
+    Whole messages are never shuffled.  Up to ``broadcast_keys`` keys (some
+    50 MB) go to every task, which then parses just those messages; with more
+    keys most of ``raw`` is wanted anyway, so all of it is parsed where it is
+    read and the parsed rows are matched to the keys.
+    """
+    keys = keys.persist(StorageLevel.MEMORY_AND_DISK)
+    if keys.count() <= broadcast_keys:
+        parsed = parse_raw(raw.join(F.broadcast(keys), MESSAGE_KEY, "left_semi"))
+    else:
+        parsed = parse_raw(raw).join(keys, MESSAGE_KEY, "left_semi")
+    return parsed.repartition(*MESSAGE_KEY).distinct()
+
+
 def sync_batch(
     spark: SparkSession,
     raw: DataFrame,
@@ -345,8 +355,7 @@ def sync_batch(
     stored = store.read(spark, "stored_messages", exclude_batch=batch_id)
     fresh = new_keys(raw, stored, date).select(*MESSAGE_KEY)
     candidates = since(raw, date).withColumn("mailbox", clean_mailbox(F.col("mailbox")))
-    rows = candidates.join(fresh, MESSAGE_KEY, "left_semi").distinct()
-    parsed = parse_raw(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_keys(candidates, fresh).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.append(stored_rows(parsed), "stored_messages", batch_id)
         logged = store.read(spark, "reject_log", exclude_batch=batch_id).select(
@@ -371,7 +380,7 @@ def sync_mail(
     batch_id: str | None = None,
 ) -> DataFrame:
     """Incremental batch sync of the raw mail under ``raw_root`` (default ``root``)."""
-    store = _store(spark, root, store, "sync_mail")
+    store = inputs.store_to_update(spark, root, store, "sync_mail")
     raw = read_raw(spark, raw_root or root)
     return sync_batch(spark, raw, store, batch_id or new_batch_id(), date)
 
@@ -383,15 +392,14 @@ def retry_rejects(spark: SparkSession, root: str, store: MailStore | None = None
     fail are logged again with a new attempt time.  Keys rejected but gone
     from raw mail are not reported.
     """
-    store = _store(spark, root, store, "retry_rejects")
+    store = inputs.store_to_update(spark, root, store, "retry_rejects")
     batch = new_batch_id()
     log = store.read(spark, "reject_log")
     attempts = log.groupBy("mailbox", "uid").agg(F.count(F.lit(1)).alias("attempts"))
     stored = store.read(spark, "stored_messages").select(*MESSAGE_KEY)
     candidates = attempts.join(stored, MESSAGE_KEY, "left_anti")
     raw = read_raw(spark, root).withColumn("mailbox", clean_mailbox(F.col("mailbox")))
-    rows = raw.join(candidates.select(*MESSAGE_KEY), MESSAGE_KEY, "left_semi").distinct()
-    parsed = parse_raw(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_keys(raw, candidates.select(*MESSAGE_KEY)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.append(stored_rows(parsed), "stored_messages", batch)
         still = reject_rows(parsed).withColumn("rejected_at", F.current_timestamp())
@@ -408,7 +416,7 @@ def retry_rejects(spark: SparkSession, root: str, store: MailStore | None = None
 
 def reject_summary(spark: SparkSession, root: str) -> DataFrame:
     """Reject log per folder and reason: attempts, messages, later stored, last attempt."""
-    log = read_table(spark, root, "reject_log")
+    log = archive_table(spark, root, "reject_log")
     stored = inputs.stored_messages(spark, root).select(*MESSAGE_KEY).distinct().withColumn("_stored", F.lit(True))
     flagged = log.join(stored, MESSAGE_KEY, "left")
     return flagged.groupBy("mailbox", "error").agg(
@@ -464,7 +472,7 @@ DEDUPE_ADDRESSES_SQL = "SELECT DISTINCT * FROM mail_addresses"
 
 def mailbox_catalogue(spark: SparkSession, root: str) -> DataFrame:
     """Distinct folder names from the listing, quotes stripped, with selectability."""
-    listing = read_table(spark, root, "mailbox_listing")
+    listing = archive_table(spark, root, "mailbox_listing")
     pattern = r'^\(([^)]*)\)\s+(?:NIL|"(?:[^"\\]|\\.)*")\s+(.*?)\s*$'
     parsed = listing.select(
         F.regexp_extract("entry", pattern, 1).alias("flags"),

@@ -1,4 +1,8 @@
-"""Common inputs of the report jobs, read from a table root."""
+"""Common inputs of the report jobs.
+
+``root`` is the folder holding the tables, or a ``MailStore``: then every job
+also sees the mail, addresses and host labels that earlier jobs stored there.
+"""
 
 from __future__ import annotations
 
@@ -7,36 +11,47 @@ from pyspark.sql import functions as F
 
 from mailyard.functions.dates import with_sent_timestamp
 from mailyard.operators.keys import distinct_addresses, distinct_messages
-from mailyard.sources.tables import read_table
+from mailyard.session import new_run_dir
+from mailyard.sources.store import MailStore, archive_table
+
+
+def store_to_update(spark: SparkSession, root: str | MailStore, store: MailStore | None, kind: str) -> MailStore:
+    """Where a job writes: ``store``, else ``root`` if it is one, else a fresh store seeded with ``root``."""
+    if store is not None:
+        return store
+    return root if isinstance(root, MailStore) else MailStore(root=new_run_dir(spark, kind), seed=root)
 
 
-def stored_messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "stored_messages")
+def stored_messages(spark: SparkSession, root: str | MailStore) -> DataFrame:
+    return archive_table(spark, root, "stored_messages")
 
 
-def mail_addresses(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "mail_addresses")
+def mail_addresses(spark: SparkSession, root: str | MailStore) -> DataFrame:
+    return archive_table(spark, root, "mail_addresses")
 
 
-def mail_hosts(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "mail_hosts")
+def mail_hosts(spark: SparkSession, root: str | MailStore) -> DataFrame:
+    return archive_table(spark, root, "mail_hosts")
 
 
-def messages(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+def messages(spark: SparkSession, root: str | MailStore, *columns: str) -> DataFrame:
     """One row per stored message key with the requested columns.
 
-    ``sent_ts`` may be requested; it is derived from ``sent``.
+    ``sent_ts`` may be requested; it is derived from ``sent``.  So may
+    ``body_chars``, the body's length: it is taken in the scan, so that the
+    bodies themselves are not shuffled.
     """
     wanted = [c for c in columns if c != "sent_ts"]
     if "sent_ts" in columns and "sent" not in wanted:
         wanted.append("sent")
-    df = distinct_messages(stored_messages(spark, root), *wanted)
+    stored = stored_messages(spark, root).withColumn("body_chars", F.length("body"))
+    df = distinct_messages(stored, *wanted)
     if "sent_ts" in columns:
         df = with_sent_timestamp(df)
     return df.select("mailbox", "uid", *columns)
 
 
-def addresses(spark: SparkSession, root: str, *roles: str, columns: tuple[str, ...] = ()) -> DataFrame:
+def addresses(spark: SparkSession, root: str | MailStore, *roles: str, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Distinct address rows of the given roles (all roles when none given).
 
     The role filter is applied before the de-duplication shuffle and is
@@ -45,5 +60,5 @@ def addresses(spark: SparkSession, root: str, *roles: str, columns: tuple[str, .
     df = mail_addresses(spark, root)
     if roles:
         df = df.filter(F.col("source_field").isin(*roles))
-    cols = columns or ("email_address", "name", "host_name")
+    cols = ("email_address", "name", "host_name") if columns is None else columns
     return distinct_addresses(df, *cols)

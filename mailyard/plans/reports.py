@@ -25,10 +25,13 @@ from mailyard.functions.dates import month_start, month_text, with_sent_timestam
 from mailyard.operators.hosts import categories_as_of
 from mailyard.operators.keys import belonging
 from mailyard.plans import inputs
-from mailyard.sources.tables import read_table
+from mailyard.sources.store import archive_table
 
 RECRUITER = "recruiter"
 
+# Last sort keys of the listings: they let a sort split a busy host or month over many tasks.
+ROW_ORDER = ("mailbox", "source_uid", "pos")
+
 
 # -- recipients and senders ---------------------------------------------------
 
@@ -77,7 +80,7 @@ def senders_by_category(spark: SparkSession, root: str) -> DataFrame:
     joined = belonging(rows, msgs, "subject", "sent")
     return joined.select(
         "category", "host_name", "source_uid", "name", "email_address", "subject", "mailbox", "sent"
-    ).orderBy(F.col("category").asc_nulls_first(), F.col("host_name").asc_nulls_first())
+    ).orderBy(F.col("category").asc_nulls_first(), F.col("host_name").asc_nulls_first(), *ROW_ORDER)
 
 
 SENDERS_BY_CATEGORY_SQL = """
@@ -125,7 +128,7 @@ def uncategorized_messages(spark: SparkSession, root: str) -> DataFrame:
     joined = belonging(rows, msgs, "subject", "sent", "body")
     return joined.select(
         "category", "host_name", "source_uid", "name", "email_address", "subject", "mailbox", "sent", "body"
-    ).orderBy("host_name")
+    ).orderBy("host_name", *ROW_ORDER)
 
 
 UNCATEGORIZED_MESSAGES_SQL = """
@@ -198,7 +201,7 @@ def category_messages(spark: SparkSession, root: str, category: str = RECRUITER)
         year_text(F.col("sent_ts")).alias("year"),
         month_text(F.col("sent_ts")).alias("month"),
         "body",
-    ).orderBy(F.col("year").desc(), F.col("month").desc())
+    ).orderBy(F.col("year").desc(), F.col("month").desc(), *ROW_ORDER, "source_field")
 
 
 def category_monthly_counts(spark: SparkSession, root: str, category: str = RECRUITER) -> DataFrame:
@@ -307,10 +310,10 @@ def unparseable_dates(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_volume_by_mailbox(spark: SparkSession, root: str) -> DataFrame:
     """Stored messages and body characters per folder and sending month (NULL month kept)."""
-    msgs = inputs.messages(spark, root, "sent_ts", "body")
+    msgs = inputs.messages(spark, root, "sent_ts", "body_chars")
     return msgs.groupBy("mailbox", month_start(F.col("sent_ts")).alias("month")).agg(
         F.count(F.lit(1)).alias("n_messages"),
-        F.coalesce(F.sum(F.length("body")), F.lit(0)).cast("long").alias("body_chars"),
+        F.coalesce(F.sum("body_chars"), F.lit(0)).cast("long").alias("body_chars"),
     )
 
 
@@ -465,7 +468,7 @@ def category_as_of_message(spark: SparkSession, root: str) -> DataFrame:
     rows = senders.join(msgs, ["mailbox", "source_uid"], "inner").select(
         "mailbox", "source_uid", "pos", "host_name", "sent_ts"
     )
-    edits = read_table(spark, root, "host_label_edits")
+    edits = archive_table(spark, root, "host_label_edits")
     return categories_as_of(rows, edits)
 
 

@@ -88,6 +88,14 @@ PARSED_MESSAGES = _struct(
 
 REJECTS = _struct(("mailbox", StringType()), ("uid", LongType()), ("error", StringType()))
 
+# Which messages each regular listing of all folders found, and where.
+FOLDER_LISTINGS = _struct(
+    ("synced_at", TimestampType()), ("mailbox", StringType()), ("uid", LongType()), ("message_id", StringType())
+)
+
+# The attached files, each distinct content once.
+ATTACHMENT_FILES = _struct(("sha256", StringType()), ("size_bytes", LongType()), ("content", BinaryType()))
+
 TABLES: dict[str, StructType] = {
     "raw_mail": RAW_MAIL,
     "stored_messages": STORED_MESSAGES,
@@ -96,6 +104,8 @@ TABLES: dict[str, StructType] = {
     "reject_log": REJECT_LOG,
     "host_label_edits": HOST_LABEL_EDITS,
     "mailbox_listing": MAILBOX_LISTING,
+    "reply_mail": RAW_MAIL,
+    "folder_listings": FOLDER_LISTINGS,
 }
 
 __all__ = [
@@ -107,6 +117,8 @@ __all__ = [
     "REJECT_LOG",
     "HOST_LABEL_EDITS",
     "MAILBOX_LISTING",
+    "FOLDER_LISTINGS",
+    "ATTACHMENT_FILES",
     "PARSED_MESSAGES",
     "REJECTS",
     "TABLES",

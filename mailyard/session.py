@@ -51,7 +51,8 @@ def build_session(
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  When it is unset and the
+    Reads ``spark.checkpoint.dir`` from the session, or takes the checkpoint
+    folder that the application has set itself.  When both are unset and the
     master is local, a private folder is created once per SparkContext and
     registered as the checkpoint folder; on a cluster an unset value is an
     error, because a machine-local folder would not survive executor loss.
@@ -62,6 +63,8 @@ def work_root(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if sc.getCheckpointDir() and id(sc._jsc) not in _LOCAL_DIRS:
+        return sc.getCheckpointDir().rstrip("/")
     key = id(sc._jsc)
     if key not in _LOCAL_DIRS:
         if not sc.master.startswith("local"):

@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from mailyard import schemas
 from mailyard.operators.keys import clean_mailbox
-from mailyard.sources.tables import read_table
+from mailyard.sources.store import MailStore, archive_table
 
 
-def read_raw(spark: SparkSession, root: str) -> DataFrame:
+def read_raw(spark: SparkSession, root: str | MailStore) -> DataFrame:
     """The raw mail table under ``root``, with its fixed schema."""
-    return read_table(spark, root, "raw_mail", schemas.RAW_MAIL)
+    return archive_table(spark, root, "raw_mail", schemas.RAW_MAIL)
 
 
 def read_eml_export(spark: SparkSession, path: str) -> DataFrame:

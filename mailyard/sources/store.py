@@ -22,6 +22,16 @@ from mailyard.sources.tables import path_exists, read_table, table_path
 
 SNAPSHOTS = "mail_hosts_snapshots"
 
+# Tables that jobs append to; a store that has none yet reads them as empty.
+APPENDED = ("stored_messages", "mail_addresses", "reject_log")
+
+
+def _complete(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the folders matching ``pattern`` whose write was committed, in order; one listing call."""
+    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
+    return sorted(status.getPath().getParent().getName() for status in found or [])
+
 
 @dataclass(frozen=True)
 class MailStore:
@@ -33,19 +43,7 @@ class MailStore:
 
     def _batches(self, spark: SparkSession, name: str) -> list[str]:
         """Committed batch ids of table ``name`` under the root, oldest first."""
-        folder = f"{self.root}/{name}"
-        if not path_exists(spark, folder):
-            return []
-        jvm = spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-        ids = []
-        for status in fs.listStatus(hpath):
-            child = status.getPath().getName()
-            if status.isDirectory() and child.startswith("batch="):
-                if path_exists(spark, f"{folder}/{child}/_SUCCESS"):
-                    ids.append(child[len("batch="):])
-        return sorted(ids)
+        return [folder[len("batch="):] for folder in _complete(spark, f"{self.root}/{name}/batch=*")]
 
     def read(
         self,
@@ -98,19 +96,9 @@ class MailStore:
 
     def hosts(self, spark: SparkSession) -> DataFrame:
         """The current registry: the newest snapshot, else the seed registry."""
-        snaps = f"{self.root}/{SNAPSHOTS}"
-        if path_exists(spark, snaps):
-            jvm = spark._jvm
-            hpath = jvm.org.apache.hadoop.fs.Path(snaps)
-            fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-            names = sorted(
-                status.getPath().getName()
-                for status in fs.listStatus(hpath)
-                if status.isDirectory() and not status.getPath().getName().startswith("_")
-            )
-            complete = [n for n in names if path_exists(spark, f"{snaps}/{n}/_SUCCESS")]
-            if complete:
-                return spark.read.schema(schemas.MAIL_HOSTS).parquet(f"{snaps}/{complete[-1]}")
+        snapshots = _complete(spark, f"{self.root}/{SNAPSHOTS}/*")
+        if snapshots:
+            return spark.read.schema(schemas.MAIL_HOSTS).parquet(f"{self.root}/{SNAPSHOTS}/{snapshots[-1]}")
         if self.seed and table_path(spark, self.seed, "mail_hosts"):
             return read_table(spark, self.seed, "mail_hosts")
         return spark.createDataFrame([], schemas.MAIL_HOSTS)
@@ -126,3 +114,16 @@ class MailStore:
 def new_batch_id() -> str:
     """A unique, time-ordered id for one batch run."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def archive_table(
+    spark: SparkSession, archive: str | MailStore, name: str, schema: StructType | None = None
+) -> DataFrame:
+    """Table ``name`` of an archive: a plain table folder, or a store with all its appended batches."""
+    if not isinstance(archive, MailStore):
+        return read_table(spark, archive, name, schema)
+    if name == "mail_hosts":
+        return archive.hosts(spark)
+    if name not in APPENDED:
+        return read_table(spark, archive.seed or archive.root, name, schema)
+    return archive.read(spark, name, schema)

@@ -21,13 +21,14 @@ from mailyard.functions.dates import month_start
 from mailyard.operators.keys import MESSAGE_KEY, clean_mailbox
 from mailyard.operators.parse import parse_raw
 from mailyard.session import new_run_dir
-from mailyard.sources.tables import path_exists, read_table
+from mailyard.sources.store import archive_table
+from mailyard.sources.tables import path_exists
 from mailyard.streaming.source import raw_stream
 
 
-def _first_seen_messages(spark: SparkSession, raw_root: str, max_files_per_trigger: int | None) -> DataFrame:
+def _messages(spark: SparkSession, raw_root: str, max_files_per_trigger: int | None) -> DataFrame:
     stream = raw_stream(spark, raw_root, max_files_per_trigger)
-    return stream.withColumn("mailbox", clean_mailbox(F.col("mailbox"))).dropDuplicates(MESSAGE_KEY)
+    return stream.withColumn("mailbox", clean_mailbox(F.col("mailbox")))
 
 
 def _run(first_seen: DataFrame, per_batch, checkpoint: str) -> None:
@@ -76,9 +77,10 @@ def stream_mailbox_month_counts(
     """Running per-folder, per-delivery-month message counts; each key counts once."""
     out = out or new_run_dir(spark, "stream_mailbox_month_counts")
     checkpoint = checkpoint or f"{out}/_checkpoint"
-    first_seen = _first_seen_messages(spark, root, max_files_per_trigger).select(
-        "mailbox", month_start(F.col("internal_ts")).alias("month")
+    dated = _messages(spark, root, max_files_per_trigger).select(
+        *MESSAGE_KEY, month_start(F.col("internal_ts")).alias("month")
     )
+    first_seen = dated.dropDuplicates(MESSAGE_KEY)
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
         counts = batch.groupBy("mailbox", "month").agg(F.count(F.lit(1)).alias("n_messages"))
@@ -99,14 +101,21 @@ HOST_COUNTS = StructType(
 )
 
 
-def _sender_hosts(first_seen: DataFrame) -> DataFrame:
-    """One row per (message, distinct From host) of arriving messages.
+def _senders(spark: SparkSession, raw_root: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Each arriving message once, with its distinct From hosts.
 
-    Messages that the parse job cannot store have no sender here either.
+    Messages are parsed where they are read, so that dropping repeats shuffles
+    host names, not whole messages.  Messages that the parse job cannot store
+    have no sender here either.
     """
-    parsed = parse_raw(first_seen)
+    parsed = parse_raw(_messages(spark, raw_root, max_files_per_trigger))
     hosts = F.array_distinct(F.transform(address_matches(F.col("from_raw")), lambda m: m["host_name"]))
-    return parsed.select("mailbox", "uid", "internal_ts", F.explode(hosts).alias("host_name"))
+    return parsed.select(*MESSAGE_KEY, "internal_ts", hosts.alias("hosts")).dropDuplicates(MESSAGE_KEY)
+
+
+def _sender_hosts(senders: DataFrame) -> DataFrame:
+    """One row per message and From host."""
+    return senders.select(*MESSAGE_KEY, "internal_ts", F.explode("hosts").alias("host_name"))
 
 
 def sender_host_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -128,7 +137,7 @@ def stream_sender_host_counts(
     """Running count of arriving messages per From host (exact case)."""
     out = out or new_run_dir(spark, "stream_sender_host_counts")
     checkpoint = checkpoint or f"{out}/_checkpoint"
-    first_seen = _first_seen_messages(spark, root, max_files_per_trigger)
+    first_seen = _senders(spark, root, max_files_per_trigger)
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
         counts = _sender_hosts(batch).groupBy("host_name").agg(
@@ -164,8 +173,8 @@ def stream_new_host_alerts(
     """
     out = out or new_run_dir(spark, "stream_new_host_alerts")
     checkpoint = checkpoint or f"{out}/_checkpoint"
-    registry = read_table(spark, hosts_root or root, "mail_hosts").select("host_name")
-    first_seen = _first_seen_messages(spark, root, max_files_per_trigger)
+    registry = archive_table(spark, hosts_root or root, "mail_hosts").select("host_name")
+    first_seen = _senders(spark, root, max_files_per_trigger)
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
         rows = _sender_hosts(batch).join(registry, "host_name", "left_anti")

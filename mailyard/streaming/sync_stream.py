@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mailyard import schemas
+from mailyard.plans import inputs
 from mailyard.plans.ingest import CUTOFF, sync_batch
-from mailyard.session import new_run_dir
 from mailyard.sources.store import MailStore
 from mailyard.streaming.source import epoch_batch_id, raw_stream
 
@@ -53,7 +53,7 @@ def sync_mail_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the streaming sync over everything available and return the appended messages."""
-    store = store or MailStore(root=new_run_dir(spark, "sync_mail_stream"), seed=root)
+    store = inputs.store_to_update(spark, root, store, "sync_mail_stream")
     checkpoint = checkpoint or f"{store.root}/_checkpoints/sync_mail_stream"
     query = start_sync_stream(spark, raw_root or root, store, checkpoint, date, max_files_per_trigger)
     query.awaitTermination()
