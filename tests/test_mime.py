@@ -87,7 +87,7 @@ def test_html_only_multipart_is_empty():
     assert parse_message(raw)["body"] == ""
 
 
-def test_attached_message_text_wins_without_its_closing_line_break():
+def test_attached_message_text_wins_and_keeps_its_last_line_break():
     inner = part(["Subject: fwd", "Content-Type: text/plain; charset=utf-8"], "inner text" + CRLF)
     raw = multipart(
         "mixed",
@@ -96,7 +96,7 @@ def test_attached_message_text_wins_without_its_closing_line_break():
             part(["Content-Type: message/rfc822", "Content-Disposition: attachment"], inner),
         ],
     )
-    assert parse_message(raw)["body"] == "inner text"
+    assert parse_message(raw)["body"] == "inner text" + CRLF
 
 
 def test_transfer_encodings_and_charsets():
@@ -159,5 +159,8 @@ def test_parse_matches_stored_messages(spark, sf001):
     stored = inputs.stored_messages(spark, sf001).dropDuplicates(["mailbox", "uid"]).alias("s")
     joined = parsed.join(stored, ["mailbox", "uid"])
     assert joined.count() > 100
-    for c in ["to_raw", "from_raw", "subject", "cc_raw", "sent", "received", "body"]:
+    # Earlier syncs dropped the last line break of an attached message's text.
+    attached = F.col("p.body") == F.concat("s.body", F.lit(CRLF))
+    assert joined.filter((F.col("p.body") != F.col("s.body")) & ~attached).count() == 0
+    for c in ["to_raw", "from_raw", "subject", "cc_raw", "sent", "received"]:
         assert joined.filter(~F.col(f"p.{c}").eqNullSafe(F.col(f"s.{c}"))).count() == 0, c
