@@ -26,8 +26,9 @@ from mailyard.operators.components import connected_components
 SIMILARITY = 0.98
 TREES, LEVELS, LEAF_SIZE = 4, 24, 1000
 #: Half-width of the band that goes to both sides, in standard deviations of a random unit vector's
-#: projection.  A pair at the similarity limit is parted by one split with a probability below 1 in 10,000.
-SPILL = 0.4
+#: projection.  A pair at the similarity limit is parted by one split with a probability below 1 in 200,
+#: so even after 24 splits all four trees part it with one of about 1 in 10,000.
+SPILL = 0.2
 MAX_BROADCAST_LEAVES = 2_000_000
 
 
