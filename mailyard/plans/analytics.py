@@ -7,18 +7,18 @@
   components over star-shaped edge sets: a message (or a Message-ID) links
   to a hub node instead of to every other member, so no group ever emits
   all of its pairs.
-* The two classifiers are Spark ML pipelines trained on hashed text
-  features; the bulk-mail model also has a held-out evaluation.
+* The two classifiers learn from sender hosts, subjects and folders; each
+  has a held-out evaluation beside it.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StringIndexer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyard.functions.dates import month_start
@@ -150,25 +150,24 @@ def correspondent_components(spark: SparkSession, root: str, exclude: list[str]
 
 # -- models -------------------------------------------------------------------
 
-def _text_features(text_col: str, out: str, num_features: int = 1 << 16) -> list:
-    return [
-        RegexTokenizer(inputCol=text_col, outputCol=f"{out}_tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-        HashingTF(inputCol=f"{out}_tokens", outputCol=out, numFeatures=num_features),
-    ]
+def _words(text: Column) -> Column:
+    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _bulk_training_data(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """One row per stored message: key, text features and label (filed in ``folder``)."""
+def _bulk_training_data(spark: SparkSession, root: str, folder: str, seed: int) -> DataFrame:
+    """One row per stored message: key, sender hosts and words, label (filed in ``folder``) and half."""
     msgs = inputs.messages(spark, root, "subject", "body")
     senders = (
         inputs.addresses(spark, root, "from", columns=("host_name",))
         .groupBy("mailbox", F.col("source_uid").alias("uid"))
-        .agg(F.concat_ws(" ", F.collect_set(F.regexp_replace("host_name", r"\.", "_"))).alias("hosts"))
+        .agg(F.collect_set(F.concat(F.lit("@"), "host_name")).alias("hosts"))
     )
+    hosts = F.coalesce("hosts", F.array().cast("array<string>"))
     data = msgs.join(senders, MESSAGE_KEY, "left").select(
         *MESSAGE_KEY,
-        F.concat_ws(" ", F.coalesce("subject", F.lit("")), F.coalesce("body", F.lit("")), F.coalesce("hosts", F.lit(""))).alias("text"),
+        F.array_distinct(F.concat(hosts, _words(F.concat_ws(" ", "subject", "body")))).alias("tokens"),
         (F.col("mailbox") == folder).cast("double").alias("label"),
+        F.pmod(F.xxhash64(*MESSAGE_KEY, F.lit(seed)), F.lit(2)).alias("half"),
     )
     # Training passes over the data many times; materialise it once (a
     # reliable checkpoint, so a lost executor does not redo the joins).
@@ -176,12 +175,20 @@ def _bulk_training_data(spark: SparkSession, root: str, folder: str) -> DataFram
     return data.checkpoint()
 
 
-def _bulk_pipeline() -> Pipeline:
-    stages = _text_features("text", "tf", 1 << 16) + [
-        IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01),
-    ]
-    return Pipeline(stages=stages)
+def _score_unseen(data: DataFrame) -> DataFrame:
+    """``data`` with the bulk model's columns; each half is scored by a model fitted to the other.
+
+    The L1 penalty keeps the hosts and words that tell bulk mail apart and
+    drops the many that say nothing.
+    """
+    model = Pipeline(
+        stages=[
+            HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 16, binary=True),
+            LogisticRegression(maxIter=50, regParam=0.003, elasticNetParam=1.0, standardization=False),
+        ]
+    )
+    first, second = (data.filter(F.col("half") == half) for half in (0, 1))
+    return model.fit(first).transform(second).unionByName(model.fit(second).transform(first))
 
 
 def bulk_mail_classifier(
@@ -189,14 +196,12 @@ def bulk_mail_classifier(
 ) -> DataFrame:
     """Learn bulk mail from folder placement; score the messages outside the bulk folder.
 
-    Features: hashed words of subject and body, plus the sender hosts
-    as tokens.  Logistic regression on TF-IDF.  Returns every message
-    outside ``folder`` with its bulk probability and prediction; messages
-    filed elsewhere that score high are likely misfiled bulk mail.
+    Features: sender hosts and the words of subject and body.  ``seed`` deals the messages
+    into two halves, and no message is scored by a model that was fitted to
+    it.  Returns every message outside ``folder`` with its bulk probability
+    and prediction; messages that score high are likely misfiled bulk mail.
     """
-    data = _bulk_training_data(spark, root, folder)
-    model = _bulk_pipeline().fit(data)
-    scored = model.transform(data.filter(F.col("label") == 0.0))
+    scored = _score_unseen(_bulk_training_data(spark, root, folder, seed)).filter(F.col("label") == 0.0)
     return scored.select(
         *MESSAGE_KEY,
         vector_to_array("probability")[1].alias("bulk_score"),
@@ -205,56 +210,93 @@ def bulk_mail_classifier(
 
 
 def bulk_mail_holdout_metrics(
-    spark: SparkSession, root: str, folder: str = "Bulk Mail", test_fraction: float = 0.25, seed: int = 7
+    spark: SparkSession, root: str, folder: str = "Bulk Mail", seed: int = 7
 ) -> dict[str, float]:
-    """Train on a random split of messages and measure on the rest.
+    """How well ``bulk_mail_classifier`` tells the folder of messages that its models have not seen.
 
-    Returns accuracy and area under the ROC curve on the held-out messages,
-    the figures to watch before trusting ``bulk_mail_classifier``'s scores.
+    Returns accuracy, the accuracy of always giving the more common answer
+    (``baseline``), and the area under the ROC curve.
     """
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-
-    data = _bulk_training_data(spark, root, folder)
-    train, test = data.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
-    predicted = _bulk_pipeline().fit(train).transform(test)
+    predicted = _score_unseen(_bulk_training_data(spark, root, folder, seed))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(predicted)
-    accuracy = predicted.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-    return {"accuracy": float(accuracy), "auc": float(auc)}
+    right = F.avg((F.col("prediction") == F.col("label")).cast("double"))
+    accuracy, bulk = predicted.agg(right, F.avg("label")).first()
+    return {"accuracy": float(accuracy), "baseline": float(max(bulk, 1 - bulk)), "auc": float(auc)}
 
 
-def host_category_classifier(spark: SparkSession, root: str, min_confidence: float = 0.0) -> DataFrame:
-    """Suggest a category for each uncategorised host from the mail it sent.
+def _host_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """``(host_name, token, share)``: the share of a host's mail with each subject word and in each folder.
 
-    Each message's subject and body become a hashed term vector; a host's
-    document is the sum of its messages' vectors (a partial ``Summarizer``
-    aggregate, so a host with a third of all mail is still summed map-side).
-    A multinomial naive Bayes model trained on hand-labelled hosts (any
-    category but NULL and '??') predicts the rest.
+    Words and folders are counted before the shuffle, so a host with a third
+    of all mail is still summed where its rows are read.
     """
-    msgs = inputs.messages(spark, root, "subject", "body").select(
-        *MESSAGE_KEY, F.concat_ws(" ", F.coalesce("subject", F.lit("")), F.coalesce("body", F.lit(""))).alias("text")
-    )
+    msgs = inputs.messages(spark, root, "subject")
     senders = inputs.addresses(spark, root, "from", columns=("host_name",))
-    rows = belonging(senders, msgs, "text")
-    featurize = Pipeline(stages=_text_features("text", "tf", 1 << 12)).fit(rows)
-    per_host = (
-        featurize.transform(rows)
-        .groupBy("host_name")
-        .agg(Summarizer.sum(F.col("tf")).alias("features"))
+    folder = F.array(F.concat(F.lit("/"), "mailbox"), F.lit("/"))
+    tokens = F.array_distinct(F.concat(folder, _words(F.col("subject"))))
+    rows = belonging(senders, msgs, "subject").select("host_name", F.explode(tokens).alias("token"))
+    counts = rows.groupBy("host_name", "token").agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.filter(F.col("token") == "/").select("host_name", F.col("n").alias("total"))
+    return counts.filter(F.col("token") != "/").join(totals, "host_name").select(
+        "host_name", "token", (F.col("n") / F.col("total")).alias("share")
+    )
+
+
+def _nearest_category(profiles: DataFrame, labelled: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Each of ``hosts`` with the category of the labelled host, other than itself, whose mail is most like its own.
+
+    Likeness is the cosine of the two profiles, after taking away what the
+    labelled hosts have in common (the mean share of each token).
+    """
+    n_labelled = labelled.count()
+    known = profiles.join(labelled, "host_name")
+    usual = known.groupBy("token").agg((F.sum("share") / F.lit(max(n_labelled, 1))).alias("usual"))
+    # Only what stands out from the usual share tells a host's kind.
+    marked = profiles.join(usual, "token").withColumn("weight", F.greatest(F.col("share") - F.col("usual"), F.lit(0.0)))
+    marked = marked.filter(F.col("weight") > 0).select("host_name", "token", "weight")
+    norms = marked.groupBy("host_name").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    marked = marked.join(norms, "host_name").select("host_name", "token", (F.col("weight") / F.col("norm")).alias("weight"))
+    theirs = marked.join(labelled, "host_name").select(
+        F.col("host_name").alias("like"), "category", "token", F.col("weight").alias("their_weight")
     )
+    alike = (
+        marked.join(hosts.select("host_name"), "host_name")
+        .join(theirs, "token")
+        .filter(F.col("host_name") != F.col("like"))
+        .groupBy("host_name", "like", "category")
+        .agg(F.sum(F.col("weight") * F.col("their_weight")).alias("confidence"))
+    )
+    best = alike.groupBy("host_name").agg(F.max(F.struct("confidence", "category")).alias("best"))
+    return best.select("host_name", F.col("best.category").alias("suggested_category"), "best.confidence")
+
+
+def _labelled_hosts(hosts: DataFrame) -> DataFrame:
+    """Hosts with a decided category, its spelling cleaned (``' Spam'`` is ``'spam'``)."""
+    cleaned = hosts.select("host_name", F.lower(F.trim("category")).alias("category"))
+    return cleaned.filter(~F.col("category").isin("", "??"))
+
+
+def host_category_classifier(spark: SparkSession, root: str, min_confidence: float = 0.0) -> DataFrame:
+    """Suggest a category for each uncategorised host from the mail it sent.
+
+    A host gets the category of the hand-labelled host whose subjects and
+    folders are most like its own; ``confidence`` is their likeness, from 0
+    to 1.  Hosts below ``min_confidence`` get no suggestion.  The registry is
+    labelled by hand, so it stays small beside the mail.
+    """
+    hosts = inputs.mail_hosts(spark, root)
+    ensure_checkpoint_dir(spark)
+    profiles = _host_profiles(spark, root).join(hosts.select("host_name"), "host_name").checkpoint()
+    todo = hosts.filter(F.col("category").isNull() | F.trim("category").isin("", "??"))
+    found = _nearest_category(profiles, _labelled_hosts(hosts), todo)
+    return found.filter(F.col("confidence") >= min_confidence)
+
+
+def host_category_holdout(spark: SparkSession, root: str, min_confidence: float = 0.0) -> DataFrame:
+    """``(host_name, category, suggested_category, confidence)``: what each labelled host would get from the others."""
     hosts = inputs.mail_hosts(spark, root)
-    labelled_hosts = hosts.filter(F.col("category").isNotNull() & (F.col("category") != "??"))
     ensure_checkpoint_dir(spark)
-    per_host = per_host.checkpoint()
-    train = per_host.join(labelled_hosts, "host_name")
-    indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="skip").fit(train)
-    model = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial").fit(indexer.transform(train))
-    open_hosts = hosts.filter(F.col("category").isNull() | (F.col("category") == "??")).select("host_name")
-    todo = per_host.join(open_hosts, "host_name")
-    predicted = model.transform(todo)
-    labels = F.array(*[F.lit(label) for label in indexer.labels])
-    return predicted.select(
-        "host_name",
-        F.element_at(labels, F.col("prediction").cast("int") + 1).alias("suggested_category"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
-    ).filter(F.col("confidence") >= min_confidence)
+    profiles = _host_profiles(spark, root).join(hosts.select("host_name"), "host_name").checkpoint()
+    labelled = _labelled_hosts(hosts)
+    found = _nearest_category(profiles, labelled, labelled).filter(F.col("confidence") >= min_confidence)
+    return labelled.join(found, "host_name")

@@ -198,9 +198,17 @@ def test_bulk_classifier_held_out(spark, archive):
     assert metrics["accuracy"] >= 0.9 and metrics["auc"] >= 0.9
 
 
-def test_bulk_classifier_held_out_on_archive(spark, sf001):
-    metrics = analytics.bulk_mail_holdout_metrics(spark, sf001)
-    assert metrics["auc"] > 0.5
+def test_bulk_classifier_beats_the_common_answer(spark, data_dir):
+    metrics = analytics.bulk_mail_holdout_metrics(spark, f"{data_dir}/sf0.1")
+    assert metrics["accuracy"] > metrics["baseline"] + 0.03 and metrics["auc"] > 0.7
+
+
+def test_host_classifier_beats_the_common_category(spark, data_dir):
+    rows = analytics.host_category_holdout(spark, f"{data_dir}/sf0.1").collect()
+    right = sum(r["category"] == r["suggested_category"] for r in rows)
+    most_common = max(Counter(r["category"] for r in rows).values())
+    assert right > most_common
+    assert not {r["suggested_category"] for r in rows} & {"", "??", "spam ", "Recruiter"}
 
 
 def test_correspondent_components_match_union_find(spark, archive):
