@@ -8,8 +8,13 @@ give a few minimum hashes, one per band; one row to a band keeps recall high
 a band are joined and verified by their exact Jaccard similarity; components of
 similar paragraphs are clusters, of which the first occurrence stays.
 
-A single repeated sentence is ordinary language.  Only runs of neighbouring
-repeated paragraphs with at least ``min_words`` words count as a passage.
+Texts without full stops, lists and long sentences may share a passage but no
+paragraph.  So stretches of ``min_words`` words are compared too, as exact copies:
+of each ``min_words`` neighbouring ones, that with the smallest hash (winnowing).
+Any ``2 * min_words - 1`` words that two texts share hold one that both chose.
+
+A single repeated sentence is ordinary language.  Only runs of touching repeated
+paragraphs and stretches with at least ``min_words`` words count as a passage.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailyard.llm.arrow_text import SpanHasher, Words, mix, text_slices, utf8, window_hashes
@@ -27,8 +32,8 @@ from mailyard.llm.work_tables import small_side, written
 from mailyard.operators.components import connected_components
 
 SHINGLE, SIMILARITY, BANDS = 5, 0.8, 3
-#: Fewest words in a run of repeated paragraphs.  A repeated passage loses the ends of its first
-#: and last sentence to the text around it, so this is about half of the 50 words looked for.
+#: Fewest words in a run of repeated paragraphs and stretches.  A repeated passage may lose its ends
+#: to the text around it, so this is half of the 50 words looked for.
 MIN_WORDS = 25
 #: Tables of up to this many 8-byte keys are broadcast; larger ones are joined by a shuffle.
 MAX_BROADCAST_KEYS = 3_000_000
@@ -37,13 +42,38 @@ _STOP = np.zeros(256, bool)
 _STOP[np.frombuffer(b".!?", np.uint8)] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_LAST = np.uint64(2**64 - 1)
+
+
+def _over_runs(pick: np.ufunc, values: np.ndarray, n: int) -> np.ndarray:
+    """``pick`` (minimum or maximum) over each run of ``n`` consecutive values."""
+    reach = 1
+    while reach < n:
+        step = min(reach, n - reach)
+        values = pick(values[:-step], values[step:])
+        reach += step
+    return values
 
 
-def cut_paragraphs(texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-    """Paragraphs of a slice of texts, end to end, each with its place and hashes.
+def choose_stretches(hashes: np.ndarray, text_of: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words and hashes of the stretches of ``n`` words that are smallest among ``n`` neighbours."""
+    found = window_hashes(hashes, n)
+    if not len(found):
+        return np.zeros(0, np.int64), found
+    # The n - 1 stretches over the edge of two texts keep the neighbours of one text from the next.
+    found[text_of[: len(found)] != text_of[n - 1 :]] = _LAST
+    edge = np.full(n - 1, _LAST)
+    least = _over_runs(np.minimum, np.concatenate([edge, found, edge]), n)
+    chosen = np.flatnonzero((_over_runs(np.maximum, least, n) == found) & (found != _LAST))
+    return chosen, found[chosen]
 
-    A paragraph ends with a sentence or line of at least five words; shorter ones
-    go with what follows.  Paragraphs of fewer than five words are left out.
+
+def cut_paragraphs(texts: pa.Array, min_words: int = MIN_WORDS) -> dict[str, np.ndarray | pa.Array]:
+    """Paragraphs and chosen stretches of a slice of texts, each with its place and hashes.
+
+    Paragraphs lie end to end.  One ends with a sentence or line of at least five
+    words; shorter ones go with what follows.  Paragraphs of fewer than five words
+    are left out.  Stretches have ``min_words`` words, one band and no text.
     """
     data, offsets = utf8(texts)
     data = _LOWER[data]
@@ -60,43 +90,48 @@ def cut_paragraphs(texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
     stop = stop[(np.diff(stop, prepend=-1) >= SHINGLE) | closing[stop]]
 
     first, last = np.concatenate([[0], stop[:-1] + 1]), stop
-    text_of = np.searchsorted(words.first, first, "right") - 1
-    opens = np.concatenate([[True], text_of[1:] != text_of[:-1]])
-    shuts = np.concatenate([opens[1:], [True]])
-    begin = np.where(opens, offsets[text_of], words.starts[first])
-    end = np.where(shuts, offsets[text_of + 1], words.starts[np.minimum(last + 1, count - 1)])
-    chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-    number = np.arange(len(first)) - np.maximum.accumulate(np.where(opens, np.arange(len(first)), 0))
-
     full = np.flatnonzero(last - first + 1 >= SHINGLE)
     first, last = first[full], last[full]
-    windows = window_hashes(SpanHasher(data)(words.starts, words.ends), SHINGLE)
+    hashes = SpanHasher(data)(words.starts, words.ends)
+    windows = window_hashes(hashes, SHINGLE)
     below = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(windows))])
+    same = below[last - SHINGLE + 2] - below[first]
     ranges = np.stack([first, last - SHINGLE + 2], 1).ravel()
-    out = {
-        "row": text_of[full],
-        "part": number[full],
-        "start": (chars[begin] - chars[offsets[text_of]])[full],
-        "end": (chars[end] - chars[offsets[text_of]])[full],
-        "n_words": last - first + 1,
-        "same": (below[last - SHINGLE + 2] - below[first]).view(np.int64),
-    }
+    text_of = np.repeat(np.arange(len(texts)), words.counts())
+    chosen, keys = choose_stretches(hashes, text_of, min_words)
+    out = {}
     for band in range(BANDS):
-        values = np.append(mix(windows ^ np.uint64(0x5851F42D4C957F2D * (band + 1) % 2**64)), np.uint64(2**64 - 1))
-        out[f"band{band}"] = np.minimum.reduceat(values, ranges)[::2].view(np.int64) if len(full) else values[:0].view(np.int64)
+        values = np.append(mix(windows ^ np.uint64(0x5851F42D4C957F2D * (band + 1) % 2**64)), _LAST)
+        values = np.minimum.reduceat(values, ranges)[::2] if len(full) else values[:0]
+        unused = np.repeat([False, band > 0], [len(full), len(keys)])
+        out[f"band{band}"] = pa.array(np.concatenate([values, keys]).view(np.int64), mask=unused)
     raw = data.tobytes()
-    out["text"] = pa.array([raw[a:b] for a, b in zip(words.starts[first], words.ends[last], strict=True)], pa.binary())
-    return out
+    parts = [raw[a:b] for a, b in zip(words.starts[first], words.ends[last], strict=True)]
+    out["text"] = pa.array(parts + [None] * len(keys), pa.binary())
 
+    first, last = np.concatenate([first, chosen]), np.concatenate([last, chosen + min_words - 1])
+    row = text_of[first]
+    begin = np.where(first == words.first[row], offsets[row], words.starts[first])
+    end = np.where(last + 1 == words.first[row + 1], offsets[row + 1], words.starts[np.minimum(last + 1, count - 1)])
+    chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    return out | {
+        "row": row,
+        "part": first - words.first[row],
+        "start": chars[begin] - chars[offsets[row]],
+        "end": chars[end] - chars[offsets[row]],
+        "n_words": last - first + 1,
+        "same": np.concatenate([same, keys]).view(np.int64),
+    }
 
-def paragraphs(docs: DataFrame) -> DataFrame:
-    """The paragraph table of ``(id, text)`` rows."""
+
+def paragraphs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """The table of paragraphs and stretches of ``(id, text)`` rows; ``part`` is the number of the first word."""
     names = ["part", "start", "end", "n_words", "same", *(f"band{b}" for b in range(BANDS))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            if found := cut_paragraphs(batch["text"]):
-                columns = [pa.array(found[n].astype(np.int64)) for n in names]
+            if found := cut_paragraphs(batch["text"], min_words):
+                columns = [pa.array(found[n], pa.int64()) for n in names]
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"].take(pa.array(found["row"])), *columns, found["text"]], names=["id", *names, "text"]
                 )
@@ -119,6 +154,49 @@ def similar_texts(table: pa.Table) -> pa.Table | None:
     return pa.table({"a": same[rows], "b": same[group[rows]]}) if len(rows) else None
 
 
+def _touching(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last number of each run of touching ranges, sorted by ``begin``, and the run's end."""
+    reach = np.maximum.accumulate(end)
+    opens = np.flatnonzero(np.append(True, begin[1:] > reach[:-1])[: len(begin)])
+    shuts = np.append(opens[1:], len(begin))[: len(opens)] - 1
+    return opens, shuts, reach[shuts]
+
+
+def join_passages(ids: pa.Array, found: pa.ListArray, min_words: int) -> list[pa.Array]:
+    """Columns of :func:`repeated_passages` from each document's repeated parts, sorted by place."""
+    parts = found.flatten()
+    part, n_words, start, end = (parts.field(n).to_numpy() for n in ("part", "n_words", "start", "end"))
+    first, near = (parts.field(n).to_numpy(zero_copy_only=False) for n in ("first", "near"))
+    # Documents lie far apart on one line, so ranges of two never touch.
+    row = np.repeat(np.arange(len(found)), found.value_lengths().to_numpy())
+    far = row << 32
+    opens, shuts, stop = _touching(start + far, end + far)
+    length = np.maximum.accumulate(part + n_words + far)[shuts] - (part + far)[opens]
+    long = length >= min_words
+
+    # A near copy that holds the first occurrence of other repeated words is not cut whole.
+    kept = np.flatnonzero(first)
+    inside = np.append((end + far)[kept], np.iinfo(np.int64).max)[np.searchsorted((start + far)[kept], start + far)]
+    cut = np.flatnonzero(~first & ~(near & (inside <= end + far)))
+    cut_opens, _, cut_stop = _touching((start + far)[cut], (end + far)[cut])
+    cut_opens = cut[cut_opens]
+    passage = np.searchsorted(opens, cut_opens, "right") - 1
+    used = long[passage]
+    ranges = [pa.array(start[cut_opens][used]), pa.array((cut_stop - far[cut_opens])[used])]
+    n_cuts = np.bincount(passage, minlength=len(opens))[long]
+    opens, stop = opens[long], stop[long]
+    return [
+        ids.take(pa.array(row[opens])),
+        pa.array(start[opens]),
+        pa.array(stop - far[opens]),
+        pa.array(length[long]),
+        parts.field("first_id").take(pa.array(opens)),
+        pa.ListArray.from_arrays(
+            pa.array(np.append(0, np.cumsum(n_cuts)).astype(np.int32)), pa.StructArray.from_arrays(ranges, names=["start", "end"])
+        ),
+    ]
+
+
 def repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS
 ) -> DataFrame:
@@ -126,14 +204,15 @@ def repeated_passages(
 
     Returns ``(id_col, start, end, n_words, first_id, removed)``: the passage's
     place in code points (``end`` exclusive), the smallest id of a document that
-    holds its first repeated paragraph, and the ranges to cut, ``array<struct<start, end>>``.
-    The first occurrence of each paragraph, by id and place, is never cut.
+    holds its first repeated part, and the ranges to cut, ``array<struct<start, end>>``.
+    Words are cut only where an earlier place, by id and position, holds them or a near copy.
+    Any ``2 * min_words - 1`` words that stand in two places are found, whatever their punctuation.
     Documents without a repeated passage, null, empty and very short texts, and
     rows with a null id have no rows; repeated rows count once.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).filter("id is not null")
-    table = written(paragraphs(texts), "paragraphs")
-    bands = F.array(*(F.col(f"band{b}") for b in range(BANDS)))
+    table = written(paragraphs(texts, min_words), "paragraphs")
+    bands = F.array_compact(F.array(*(F.col(f"band{b}") for b in range(BANDS))))
     values = table.select(F.explode(bands).alias("band")).groupBy("band").agg(F.count(F.lit(1)).alias("n"))
     values = written(values.filter("n > 1").select("band"), "repeated_bands")
     place = ["id", "part", "start", "end", "n_words", "same"]
@@ -153,19 +232,31 @@ def repeated_passages(
     found = hits.select(*place).distinct()
     found = found.join(clusters.withColumnRenamed("node", "same"), "same", "left")
     found = found.withColumn("cluster", F.coalesce("component", "same"))
-    first = found.groupBy("cluster").agg(F.min(F.struct("id", "part")).alias("first"), F.count(F.lit(1)).alias("n"))
-    found = found.join(first.filter("n > 1"), "cluster")
-    order = Window.partitionBy("id").orderBy("part")
-    run = found.withColumn("run", F.col("part") - F.row_number().over(order))
-    cut = F.when(F.struct("id", "part") != F.col("first"), F.struct("start", "end"))
-    passages = run.groupBy("id", "run").agg(
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-        F.sum("n_words").alias("n_words"),
-        F.min_by("first.id", "part").alias("first_id"),
-        F.array_sort(F.collect_list(cut)).alias("removed"),
+    first = found.groupBy("cluster").agg(F.min(F.struct("id", "part", "same")).alias("_first"), F.count(F.lit(1)).alias("n"))
+    found = found.join(first.filter("n > 1"), "cluster").select(
+        "id",
+        F.struct(
+            "part",
+            "n_words",
+            "start",
+            "end",
+            F.col("_first.id").alias("first_id"),
+            (F.struct("id", "part") == F.struct("_first.id", "_first.part")).alias("first"),
+            (F.col("same") != F.col("_first.same")).alias("near"),
+        ).alias("found"),
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_arrays(join_passages(batch["id"], batch["found"], min_words), names=names)
+
+    names = [id_col, "start", "end", "n_words", "first_id", "removed"]
+    id_type = texts.schema["id"].dataType.simpleString()
+    return found.groupBy("id").agg(F.sort_array(F.collect_list("found")).alias("found")).mapInArrow(
+        run,
+        f"`{id_col}` {id_type}, start long, end long, n_words long, first_id {id_type}, removed array<struct<start: long, end: long>>",
     )
-    return passages.filter(F.col("n_words") >= min_words).drop("run").withColumnRenamed("id", id_col)
 
 
 def remove_repeated_passages(
