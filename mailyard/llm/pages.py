@@ -45,7 +45,7 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.parent, self.words, self.label = [-1], [["<page>"]], [WRAPPER]
-        self.text_chars, self.link_chars = [0], [0]
+        self.text_chars, self.link_chars, self.own_text = [0], [0], [False]
         self.blocks: list[tuple[int, list[str]]] = [(0, [])]
         self.open: list[tuple[str, int]] = [("", 0)]
         self.hidden: list[str] = []
@@ -86,6 +86,7 @@ class Page(HTMLParser):
         self.label.append(int(given.get("data-label") or WRAPPER))
         self.text_chars.append(0)
         self.link_chars.append(0)
+        self.own_text.append(False)
         self.open.append((tag, len(self.parent) - 1))
         self.blocks.append((self.open[-1][1], []))
 
@@ -105,15 +106,22 @@ class Page(HTMLParser):
             parts.append(data)
             self.text_chars[node] += len(data)
             self.link_chars[node] += len(data) * (self.links > 0)
+            self.own_text[node] |= not data.isspace()
 
     def evidence(self) -> list[list[str]]:
-        """Each element's tag and class words, and whether the text within it is mostly links."""
+        """Each element's tag and class words, and what its text is like: links, its share of the page's, in no inner element."""
         text, links = self.text_chars.copy(), self.link_chars.copy()
         for node in range(len(self.parent) - 1, 0, -1):
             text[self.parent[node]] += text[node]
             links[self.parent[node]] += links[node]
-        found = zip(self.words, text, links, strict=True)
-        return [w + (["mostly links" if 2 * k > t else "mostly text"] if t else []) for w, t, k in found]
+        found = zip(self.words, text, links, self.own_text, strict=True)
+        much = (text[0] - links[0]) / 3
+        return [
+            w
+            + (["mostly links" if 2 * k > t else "mostly text", "much text" if t - k > much else "little text"] if t else [])
+            + ["own text" if own else "no own text"]
+            for w, t, k, own in found
+        ]
 
 
 class TreeModel:
@@ -186,8 +194,11 @@ _FURNITURE = [
 ]
 
 
-def labelled_pages(count: int = 600, seed: int = 7) -> list[str]:
-    """Pages made up for training: ``data-label`` holds each element's state, the words mean nothing."""
+def labelled_pages(count: int = 800, seed: int = 7, tables: float = 0.25) -> list[str]:
+    """Pages made up for training: ``data-label`` holds each element's state, the words mean nothing.
+
+    A share ``tables`` of them is laid out with tables: article and furniture stand in cells.
+    """
     rng = random.Random(seed)
 
     def words(low: int, high: int) -> str:
@@ -210,7 +221,11 @@ def labelled_pages(count: int = 600, seed: int = 7) -> list[str]:
             inside = words(2, 25)
         return element(tag if rng.random() < 0.7 else "div", FURNITURE, inside, names if tag == "div" or rng.random() < 0.6 else [])
 
-    def main() -> str:
+    def table(state: int, rows: list[list[str]]) -> str:
+        inside = "".join(element("tr", state, "".join(cells)) for cells in rows)
+        return element("table", state, element("tbody", state, inside) if rng.random() < 0.5 else inside)
+
+    def main(tags: tuple[str, ...] = ("article", "article", "main", "div", "div", "section")) -> str:
         parts = [element("h1", MAIN, words(2, 10))] if rng.random() < 0.8 else []
         for _ in range(rng.randint(1, 14)):
             kind = rng.random()
@@ -221,20 +236,46 @@ def labelled_pages(count: int = 600, seed: int = 7) -> list[str]:
                 parts.append(element(rng.choice(["h2", "h3", "blockquote", "pre"]), MAIN, words(1, 20)))
             elif kind < 0.87:
                 parts.append(element(rng.choice(["ul", "ol"]), MAIN, "".join(element("li", MAIN, words(1, 15)) for _ in range(3))))
-            elif kind < 0.9:
+            elif kind < 0.89:
                 parts.append(element("div", MAIN, element("p", MAIN, words(5, 60))))
+            elif kind < 0.9:
+                wide = rng.randint(2, 4)
+                parts.append(table(MAIN, [[element("td", MAIN, words(1, 6)) for _ in range(wide)] for _ in range(rng.randint(2, 5))]))
             else:
                 parts.append(furniture())
-        tag = rng.choice(["article", "article", "main", "div", "div", "section"])
+        tag = rng.choice(tags)
         return element(tag, MAIN, "".join(parts), _MAIN_NAMES if tag != "article" or rng.random() < 0.3 else [])
 
+    def cell() -> str:
+        links = "<br>".join(f"<a>{words(1, 3)}</a>" for _ in range(rng.randint(2, 9)))
+        return element("td", FURNITURE, rng.choice([links, words(1, 15), furniture(), furniture()]))
+
+    def table_layout() -> str:
+        kind = rng.random()
+        if kind < 0.3:
+            article = element("td", MAIN, "<br><br>".join(words(10, 90) for _ in range(rng.randint(1, 9))))
+        else:
+            article = main(("td",)) if kind < 0.7 else element("td", WRAPPER, main())
+        if rng.random() < 0.2:
+            article = element("td", WRAPPER, table(WRAPPER, [[article]]))
+        middle = [cell() for _ in range(rng.randint(0, 1))] + [article] + [cell() for _ in range(rng.randint(0, 1))]
+        above, below = ([[cell()] for _ in range(rng.randint(0, most))] for most in (2, 1))
+        laid_out = table(WRAPPER, [*above, middle, *below])
+        return element("center", WRAPPER, laid_out) if rng.random() < 0.3 else laid_out
+
+    def stray() -> str:
+        return words(1, 4) if rng.random() < 0.1 else ""
+
     pages = []
     for _ in range(count):
+        if rng.random() < tables:
+            pages.append(element("body", WRAPPER, stray() + table_layout()))
+            continue
         inside = [furniture() for _ in range(rng.randint(0, 3))] + [main()] + [furniture() for _ in range(rng.randint(0, 3))]
         if rng.random() < 0.5:
             cut = rng.randint(0, len(inside) - 1)
-            inside[cut:] = [element("div", WRAPPER, "".join(inside[cut:]), _WRAPPER_NAMES)]
-        pages.append(element("body", WRAPPER, "".join(inside)))
+            inside[cut:] = [element("div", WRAPPER, stray() + "".join(inside[cut:]), _WRAPPER_NAMES)]
+        pages.append(element("body", WRAPPER, stray() + "".join(inside)))
     return pages
 
 
