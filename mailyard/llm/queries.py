@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyard.llm import (
+    bpe_trie,
+    merkle,
     packing,
     pages,
     passages,
@@ -20,6 +22,7 @@ from mailyard.llm import (
     sentencepiece_codec,
     sharding,
     simhash,
+    vector_codes,
     vectors,
 )
 from mailyard.llm.files import tokenizer_file
@@ -119,3 +122,52 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     texts = pages.extract_main_text(_table(spark, root, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with a byte-level BPE, decode its ids, and return digests of both."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
+    coded = bpe_trie.encode_documents(_table(spark, root, "documents"), tokenizer)
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """A 16-byte code for every usable embedding, with its error and its label's."""
+    codes, codebooks = vector_codes.compress_vectors(_table(spark, root, "embeddings"), parts=16, entries=64, rounds=2)
+    digest = F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256")
+    return vector_codes.with_label_error(codes).select("vec_id", "code", "error", "label_error", digest)
+
+
+def document_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """The manifest's proof for every document, tried on a text that a third of them had changed.
+
+    The change, lower case for A to Z, stands for damage that a proof must reveal.
+    """
+    docs = _table(spark, root, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = merkle.record_digest(*map(F.col, fields), F.translate("text", letters, letters.lower()))
+    leaves = docs.select(
+        "doc_id",
+        F.col("lang").alias("branch"),
+        merkle.record_digest(*map(F.col, fields), F.col("text")).alias("digest"),
+        F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, changed).alias("changed"),
+    )
+    manifest = merkle.build_manifest(leaves, "doc_id")
+    whole = F.lit(manifest.root).cast("string")
+    folded = merkle.fold(F.coalesce("changed", "digest"), F.col("path"))
+    proved = merkle.prove(manifest).withColumns({"proof_sha256": merkle.path_digest(F.col("path")), "folded_root": folded})
+    return proved.select(
+        "doc_id",
+        F.col("digest").alias("leaf"),
+        F.col("branch_root").alias("subroot"),
+        whole.alias("root"),
+        "proof_sha256",
+        "folded_root",
+        (F.col("folded_root") == whole).alias("verified"),
+    )
