@@ -138,11 +138,13 @@ def build_manifest(records: DataFrame, order: str) -> Manifest:
     """The manifest of ``records``, which have ``branch`` (string), ``digest`` and the column ``order``.
 
     Within a branch, leaves ascend by ``order``, nulls first, then by digest.
-    Branches ascend bytewise, null first.  Repeated rows are leaves of their own;
-    other columns stay with the leaves.  An empty table has the root None.
+    Branches ascend bytewise, null first.  Repeated rows are leaves of their own.
+    Other columns stay with the leaves, but ones named ``rank``, ``size``, ``path``
+    or ``branch_root`` give way to the manifest's own.  An empty table has the root
+    None.
     """
     # A branch's name gets a first letter, so that null has a place of its own before all others.
-    named = records.withColumn("branch", F.coalesce(F.concat(F.lit("+"), "branch"), F.lit("")))
+    named = records.drop("rank", "size", "path", "branch_root").withColumn("branch", F.coalesce(F.concat(F.lit("+"), "branch"), F.lit("")))
     leaves = written(ranked(named, "branch", order, "digest"), "merkle_leaves")
     branch_levels, roots = _climb(leaves)
     below = F.struct("branch", "segment").alias("below")
@@ -160,17 +162,17 @@ def _descend(nodes: DataFrame, requests: DataFrame, above: DataFrame) -> DataFra
     siblings, with ``|`` where the node itself stands.
     """
     payload = F.struct(*requests.columns)
-    nothing = {"kind": F.lit(0), "digest": F.lit(None).cast("string"), "children": F.lit(None).cast("array<string>")}
+    nothing = {"segment": F.col("segment"), "kind": F.lit(0), "digest": F.lit(None).cast("string"), "children": F.lit(None).cast("array<string>")}
     nothing |= {"request": F.lit(None).cast(requests.select(payload).schema[0].dataType), "rank": F.lit(None).cast("long")}
 
     def part(rows: DataFrame, **given: Column) -> DataFrame:
-        return rows.select("branch", "segment", *(c.alias(name) for name, c in (nothing | given).items()))
+        return rows.select("branch", *(c.alias(name) for name, c in (nothing | given).items()))
 
     # A segment's rows come in this order: its records, its top with the path above it, the requests.
     kind = F.when(F.col("top"), 1).otherwise(0)
     records = part(nodes, kind=kind, digest=F.col("digest"), children=F.col("children"))
     outer = part(above, kind=F.lit(2), digest=F.col("branch_root"), children=F.col("path"))
-    asked = part(requests.select("*", _segment()), kind=F.lit(3), request=payload, rank=F.col("rank"))
+    asked = part(requests, segment=_segment(), kind=F.lit(3), request=payload, rank=F.col("rank"))
     rows = records.unionByName(outer).unionByName(asked).repartition("branch", "segment")
     rows = rows.sortWithinPartitions("branch", "segment", "kind")
 
