@@ -27,6 +27,7 @@ from mailyard.operators.keys import MESSAGE_KEY, clean_mailbox, distinct_address
 from mailyard.operators.parse import parse_raw, reject_rows, stored_rows
 from mailyard.plans import inputs
 from mailyard.session import new_run_dir
+from mailyard.sources.export import list_export, read_messages
 from mailyard.sources.raw import raw_scan as scan_raw
 from mailyard.sources.raw import read_raw, since
 from mailyard.sources.store import MailStore, archive_table, new_batch_id
@@ -358,15 +359,23 @@ def sync_batch(
     candidates = since(raw, date).withColumn("mailbox", clean_mailbox(F.col("mailbox")))
     parsed = parse_keys(candidates, fresh).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.append(stored_rows(parsed), "stored_messages", batch_id)
-        logged = store.read(spark, "reject_log", exclude_batch=batch_id).select(
-            *(F.col(c).alias(f"_{c}") for c in (*MESSAGE_KEY, "error"))
-        )
-        again = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*MESSAGE_KEY, "error")]
-        rejects = reject_rows(parsed).join(logged, again, "left_anti").withColumn("rejected_at", F.current_timestamp())
-        store.append(rejects, "reject_log", batch_id)
+        return store_parsed(spark, parsed, store, batch_id)
     finally:
         parsed.unpersist()
+
+
+def store_parsed(spark: SparkSession, parsed: DataFrame, store: MailStore, batch_id: str) -> DataFrame:
+    """Append parsed messages, rejects and the messages' addresses as one batch; returns the appended messages.
+
+    ``parsed`` is read several times, so it should be persisted.
+    """
+    store.append(stored_rows(parsed), "stored_messages", batch_id)
+    logged = store.read(spark, "reject_log", exclude_batch=batch_id).select(
+        *(F.col(c).alias(f"_{c}") for c in (*MESSAGE_KEY, "error"))
+    )
+    again = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*MESSAGE_KEY, "error")]
+    rejects = reject_rows(parsed).join(logged, again, "left_anti").withColumn("rejected_at", F.current_timestamp())
+    store.append(rejects, "reject_log", batch_id)
     appended = store.read_batch(spark, "stored_messages", batch_id, schemas.SYNCED_MESSAGES)
     store.append(extract_matches(unpivot_fields(appended.drop("sent_ts"))), "mail_addresses", batch_id)
     return appended
@@ -386,6 +395,37 @@ def sync_mail(
     return sync_batch(spark, raw, store, batch_id or new_batch_id(), date)
 
 
+def sync_eml_export(
+    spark: SparkSession,
+    root: str | MailStore,
+    export: str | None = None,
+    store: MailStore | None = None,
+    date: str = CUTOFF,
+    batch_id: str | None = None,
+) -> DataFrame:
+    """Incremental sync from an export of one file per message (default: ``mail_export`` under ``root``).
+
+    New messages are found in the export's listing, so only their files are
+    opened.  They are stored like those of :func:`sync_mail`.  Returns one row
+    per new message: its stored columns, or only its key and the ``error`` that
+    keeps it out (an empty file is an empty message).  A second run stores nothing.
+    """
+    if export is None:
+        export = f"{(root.seed or root.root) if isinstance(root, MailStore) else root}/mail_export"
+    store = inputs.store_to_update(spark, root, store, "sync_eml_export")
+    batch_id = batch_id or new_batch_id()
+    stored = store.read(spark, "stored_messages", exclude_batch=batch_id).select(*MESSAGE_KEY)
+    fresh = since(list_export(spark, export), date).join(stored, MESSAGE_KEY, "left_anti")
+    parsed = parse_raw(read_messages(export, fresh)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        appended = store_parsed(spark, parsed, store, batch_id)
+        store.append(reject_rows(parsed), "fetch_failures", batch_id)
+    finally:
+        parsed.unpersist()
+    failed = store.read_batch(spark, "fetch_failures", batch_id, schemas.REJECTS)
+    return appended.unionByName(failed, allowMissingColumns=True).select(*PARSED_ORDER)
+
+
 def retry_rejects(spark: SparkSession, root: str, store: MailStore | None = None) -> DataFrame:
     """Retry rejected messages that are still fetchable and not stored.
 

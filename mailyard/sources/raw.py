@@ -1,14 +1,8 @@
-"""Raw mail sources: fetched messages as ``(mailbox, uid, internal_ts, content)``.
+"""The raw mail table: fetched messages as ``(mailbox, uid, internal_ts, content)``.
 
-Two layouts are read:
-
-* a Parquet table of that schema (the normal case at scale: few large
-  files, column pruning, ``internal_ts`` filters pushed into the scan);
-* an export of ``<mailbox>/<uid>.eml`` files, read with Spark's
-  ``binaryFile`` source, the file modification time standing in for the
-  server's delivery time.
-
-The source is never changed.
+A Parquet table of that schema: few large files, column pruning, ``internal_ts``
+filters pushed into the scan.  :mod:`mailyard.sources.export` reads the same
+columns from message files.  The source is never changed.
 """
 
 from __future__ import annotations
@@ -28,32 +22,6 @@ def read_raw(spark: SparkSession, root: str | MailStore) -> DataFrame:
     return archive_table(spark, root, "raw_mail", schemas.RAW_MAIL)
 
 
-def read_eml_export(spark: SparkSession, path: str) -> DataFrame:
-    """Raw mail from a folder tree of ``<mailbox>/<uid>.eml`` files.
-
-    The mailbox is the file's folder relative to ``path``, so nested folders
-    keep their full name (``Work/Recruiting``).  ``binaryFile`` skips
-    zero-byte files, so empty messages never appear.
-    """
-    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    prefix = fs.makeQualified(hpath).toUri().getPath().rstrip("/") + "/"
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.eml")
-        .load(path)
-    )
-    local = F.expr("parse_url(replace(path, ' ', '%20'), 'PATH')")
-    relative = F.substring(F.url_decode(local), len(prefix) + 1, 1 << 20)
-    return files.select(
-        F.regexp_extract(relative, r"^(.*)/[^/]+$", 1).alias("mailbox"),
-        F.regexp_extract(relative, r"(\d+)\.eml$", 1).cast("long").alias("uid"),
-        F.col("modificationTime").alias("internal_ts"),
-        F.col("content"),
-    )
-
-
 def mailboxes(raw: DataFrame) -> DataFrame:
     """Distinct folder names present in raw mail, quotes stripped, empty names skipped."""
     names = raw.select(clean_mailbox(F.col("mailbox")).alias("mailbox"))

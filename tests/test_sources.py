@@ -3,30 +3,35 @@
 The messages written here are made up for the test.
 """
 
+import os
+
 import pytest
 
-from mailyard.operators.parse import parse_raw
-from mailyard.sources.raw import mailboxes, raw_scan, read_eml_export, read_raw, since
+from mailyard.sources.export import directory_name, read_eml_export
+from mailyard.sources.raw import mailboxes, raw_scan, read_raw, since
 from mailyard.sources.store import MailStore
 from mailyard.sources.tables import read_table
 
 
-def test_eml_export_reads_folder_uid_and_bytes(spark, tmp_path):
-    export = tmp_path / "export"
-    (export / "Inbox").mkdir(parents=True)
-    (export / "Bulk Mail").mkdir()
-    (export / "Inbox" / "7.eml").write_bytes(b"From: A <a@x.com>\r\nSubject: hi\r\n\r\nbody")
-    (export / "Bulk Mail" / "7.eml").write_bytes(b"From: S <s@y.com>\r\n\r\nwin")
-    (export / "Inbox" / "8.eml").write_bytes(b"")  # zero-byte files are skipped by the source
-    (export / "Inbox" / "notes.txt").write_bytes(b"not mail")
-    (export / "Work" / "Recruiting").mkdir(parents=True)
-    (export / "Work" / "Recruiting" / "12.eml").write_bytes(b"From: R <r@z.com>\r\n\r\njob")
-    raw = read_eml_export(spark, str(export))
-    keys = sorted((r["mailbox"], r["uid"]) for r in raw.collect())
-    assert keys == [("Bulk Mail", 7), ("Inbox", 7), ("Work/Recruiting", 12)]
-    parsed = {(r["mailbox"], r["uid"]): r["from_raw"] for r in parse_raw(raw).collect()}
-    assert parsed[("Inbox", 7)] == "A <a@x.com>"
-    assert sorted(r["mailbox"] for r in mailboxes(raw).collect()) == ["Bulk Mail", "Inbox", "Work/Recruiting"]
+FOLDERS = ["Inbox", "Bulk Mail", "Work/Recruiting", "", ".", "..", "/", "a//b", "50%", "%41", "_x", "é漢\t", "*[a]?"]
+
+
+def test_export_keeps_folder_names_empty_files_and_bytes(spark, tmp_path):
+    content = {(f, i): b"From: A <a@x.com>\r\n\r\n" * (i % 3) for i, f in enumerate(FOLDERS)}
+    for (folder, uid), message in content.items():
+        (tmp_path / directory_name(folder)).mkdir()
+        (tmp_path / directory_name(folder) / f"{uid}.eml").write_bytes(message)
+    (tmp_path / "Inbox" / "notes.txt").write_bytes(b"not mail")
+    # A nested directory stands for the same name as one that holds the slash.
+    (tmp_path / "Work" / "Old").mkdir(parents=True)
+    (tmp_path / "Work" / "Old" / "12.eml").write_bytes(b"x")
+    os.utime(tmp_path / "Work" / "Old" / "12.eml", (1.5e9, 1.5e9))
+    raw = read_eml_export(spark, str(tmp_path)).collect()
+    assert {(r.mailbox, r.uid): bytes(r.content) for r in raw} == content | {("Work/Old", 12): b"x"}
+    assert len(raw) == len(FOLDERS) + 1
+    assert {r.internal_ts.timestamp() for r in raw if r.mailbox == "Work/Old"} == {1.5e9}
+    assert {r.mailbox for r in mailboxes(read_eml_export(spark, str(tmp_path))).collect()} == {*FOLDERS, "Work/Old"} - {""}
+    assert read_eml_export(spark, f"file://{tmp_path}/Work").select("mailbox").first()[0] == "Old"
 
 
 def test_raw_scan_keeps_every_row(spark, sf001):
