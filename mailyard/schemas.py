@@ -88,6 +88,9 @@ PARSED_MESSAGES = _struct(
 
 REJECTS = _struct(("mailbox", StringType()), ("uid", LongType()), ("error", StringType()))
 
+# The UIDs of stored messages, as runs without a gap.
+UID_RANGES = _struct(("mailbox", StringType()), ("first_uid", LongType()), ("last_uid", LongType()))
+
 # Which messages each regular listing of all folders found, and where.
 FOLDER_LISTINGS = _struct(
     ("synced_at", TimestampType()), ("mailbox", StringType()), ("uid", LongType()), ("message_id", StringType())
@@ -121,5 +124,6 @@ __all__ = [
     "ATTACHMENT_FILES",
     "PARSED_MESSAGES",
     "REJECTS",
+    "UID_RANGES",
     "TABLES",
 ]

@@ -41,7 +41,7 @@ class MailStore:
     def _roots(self) -> list[str]:
         return [r for r in (self.seed, self.root) if r]
 
-    def _batches(self, spark: SparkSession, name: str) -> list[str]:
+    def batches(self, spark: SparkSession, name: str) -> list[str]:
         """Committed batch ids of table ``name`` under the root, oldest first."""
         return [folder[len("batch="):] for folder in _complete(spark, f"{self.root}/{name}/batch=*")]
 
@@ -64,7 +64,7 @@ class MailStore:
             if seed_path:
                 paths.append(seed_path)
         paths += [
-            f"{self.root}/{name}/batch={b}" for b in self._batches(spark, name) if b != exclude_batch
+            f"{self.root}/{name}/batch={b}" for b in self.batches(spark, name) if b != exclude_batch
         ]
         if not paths:
             return spark.createDataFrame([], schema)
@@ -75,7 +75,7 @@ class MailStore:
     ) -> DataFrame:
         """Rows appended under the root (not the seed), from batches whose id starts with ``prefix``."""
         schema = schema or schemas.TABLES[name]
-        paths = [f"{self.root}/{name}/batch={b}" for b in self._batches(spark, name) if b.startswith(prefix)]
+        paths = [f"{self.root}/{name}/batch={b}" for b in self.batches(spark, name) if b.startswith(prefix)]
         if not paths:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
