@@ -40,19 +40,35 @@ CLOSED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td",
 
 
 class Page(HTMLParser):
-    """Structural elements of a page in order, and its blocks of text."""
+    """Structural elements of a page in order, and its blocks of text.
 
-    def __init__(self, html: str):
+    ``labelled`` pages, made for training, hold each element's state in ``data-label``.
+    """
+
+    def __init__(self, html: str, labelled: bool = False):
         super().__init__(convert_charrefs=True)
+        self.labelled = labelled
         self.parent, self.words, self.label = [-1], [["<page>"]], [WRAPPER]
         self.text_chars, self.link_chars, self.own_text = [0], [0], [False]
         self.blocks: list[tuple[int, list[str]]] = [(0, [])]
         self.open: list[tuple[str, int]] = [("", 0)]
         self.hidden: list[str] = []
+        self.open_in_control = 0
         self.links = 0
         self.feed(html)
         self.close()
 
+    def _in_control(self) -> bool:
+        return bool(self.hidden) and CONTROLS.issuperset(self.hidden)
+
+    def _end_control(self) -> None:
+        self.hidden.clear()
+        self.open_in_control = 0
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as browsers do, whatever it holds."""
+        return self.rawdata.find(">", i) + 1 or -1
+
     def _pop_to(self, position: int) -> None:
         del self.open[position:]
         self.blocks.append((self.open[-1][1], []))
@@ -64,6 +80,11 @@ class Page(HTMLParser):
             self.handle_data(" ")
         if tag == "a":
             self.links += 1
+        if self._in_control() and tag in BLOCKS:
+            # Controls hold short text, at most in a div: anything else shows that the end tag is missing.
+            self.open_in_control += 1
+            if tag != "div":
+                self._end_control()
         if tag in HIDDEN or tag in CONTROLS:
             self.hidden.append(tag)
         if tag not in BLOCKS or self.hidden:
@@ -83,7 +104,7 @@ class Page(HTMLParser):
         named = re.findall("[a-z]+", " ".join(given.get(k) or "" for k in ("class", "id", "role")).lower())
         self.parent.append(self.open[-1][1])
         self.words.append([f"<{tag}>", *sorted(set(named))])
-        self.label.append(int(given.get("data-label") or WRAPPER))
+        self.label.append(int(given["data-label"]) if self.labelled else WRAPPER)
         self.text_chars.append(0)
         self.link_chars.append(0)
         self.own_text.append(False)
@@ -93,8 +114,13 @@ class Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.links = max(0, self.links - 1)
+        if self._in_control() and tag in BLOCKS:
+            self.open_in_control -= 1
+            if self.open_in_control < 0:
+                self._end_control()
         if tag in self.hidden:
             del self.hidden[self.hidden.index(tag) :]
+            self.open_in_control = 0
         elif tag in BLOCKS and not self.hidden:
             position = max((i for i, (t, _) in enumerate(self.open) if t == tag), default=0)
             if position:
@@ -130,7 +156,7 @@ class TreeModel:
     def __init__(self, pages: Iterable[str], smoothing: float = 0.05):
         pairs, seen, states = Counter(), Counter(), Counter()
         for html in pages:
-            page = Page(html)
+            page = Page(html, labelled=True)
             for node, words in enumerate(page.evidence()):
                 state = page.label[node]
                 states[state] += 1
@@ -225,17 +251,23 @@ def labelled_pages(count: int = 800, seed: int = 7, tables: float = 0.25) -> lis
         inside = "".join(element("tr", state, "".join(cells)) for cells in rows)
         return element("table", state, element("tbody", state, inside) if rng.random() < 0.5 else inside)
 
+    def odd_names() -> list[str]:
+        """Article headings may be named like furniture."""
+        return [" ".join(rng.choice(_FURNITURE)[1].split()[:2])] if rng.random() < 0.3 else []
+
     def main(tags: tuple[str, ...] = ("article", "article", "main", "div", "div", "section")) -> str:
-        parts = [element("h1", MAIN, words(2, 10))] if rng.random() < 0.8 else []
+        parts = [element("h1", MAIN, words(2, 10), odd_names())] if rng.random() < 0.8 else []
         for _ in range(rng.randint(1, 14)):
             kind = rng.random()
             if kind < 0.7:
                 linked = rng.random() < 0.15
                 parts.append(element("p", MAIN, f"{words(1, 3)} <a>{words(2, 9)}</a>" if linked else words(1, 90)))
-            elif kind < 0.8:
-                parts.append(element(rng.choice(["h2", "h3", "blockquote", "pre"]), MAIN, words(1, 20)))
+            elif kind < 0.78:
+                parts.append(element(rng.choice(["h2", "h3", "blockquote", "pre"]), MAIN, words(1, 20), odd_names()))
             elif kind < 0.87:
-                parts.append(element(rng.choice(["ul", "ol"]), MAIN, "".join(element("li", MAIN, words(1, 15)) for _ in range(3))))
+                link = "<a>{}</a>" if rng.random() < 0.3 else "{}"
+                items = [element("li", MAIN, link.format(words(1, 15))) for _ in range(rng.randint(2, 6))]
+                parts.append(element(rng.choice(["ul", "ol"]), MAIN, "".join(items)))
             elif kind < 0.89:
                 parts.append(element("div", MAIN, element("p", MAIN, words(5, 60))))
             elif kind < 0.9:
