@@ -134,8 +134,8 @@ def best_fit_pack(
     ``pieces`` has a column ``length`` (1 to ``capacity``; anything else raises an
     error) and any others, which stay.  Within a sequence the pieces lie end to
     end from 0.  ``sequence_id`` has gaps.  ``pieces`` is written to the work
-    folder first: the packing tasks then read fixed rows, so a lost task gives the
-    same places again.
+    folder first, and each packing task sorts its rows, so a lost task gives the same
+    places again.
     """
     fixed = written(pieces, "pieces")
     tasks = max(1, math.ceil(fixed.count() / pieces_per_task))
@@ -152,7 +152,9 @@ def best_fit_pack(
             )
 
     out = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return fixed.repartition(tasks).mapInArrow(run, f"{out}, sequence_id long, offset long")
+    # Shuffled rows come in any order, and places depend on it; a hash keeps long and short pieces mixed.
+    dealt = fixed.repartition(tasks).sortWithinPartitions(F.xxhash64(*fixed.columns), *fixed.columns)
+    return dealt.mapInArrow(run, f"{out}, sequence_id long, offset long")
 
 
 def pack_documents(
