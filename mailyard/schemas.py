@@ -91,6 +91,14 @@ REJECTS = _struct(("mailbox", StringType()), ("uid", LongType()), ("error", Stri
 # The UIDs of stored messages, as runs without a gap.
 UID_RANGES = _struct(("mailbox", StringType()), ("first_uid", LongType()), ("last_uid", LongType()))
 
+# What batches add to the mail counted per sender host: From address rows per host,
+# rows that wait for their message, and the latest label edit per host.
+SENDER_COUNTS = _struct(("host_name", StringType()), ("n_rows", LongType()))
+SENDERS = _struct(
+    ("mailbox", StringType()), ("source_uid", LongType()), ("pos", IntegerType()), ("host_name", StringType())
+)
+LABEL_CHANGES = _struct(("host_name", StringType()), ("category", StringType()), ("edited_at", TimestampType()))
+
 # Which messages each regular listing of all folders found, and where.
 FOLDER_LISTINGS = _struct(
     ("synced_at", TimestampType()), ("mailbox", StringType()), ("uid", LongType()), ("message_id", StringType())
@@ -125,5 +133,8 @@ __all__ = [
     "PARSED_MESSAGES",
     "REJECTS",
     "UID_RANGES",
+    "SENDER_COUNTS",
+    "SENDERS",
+    "LABEL_CHANGES",
     "TABLES",
 ]
