@@ -99,6 +99,15 @@ SENDERS = _struct(
 )
 LABEL_CHANGES = _struct(("host_name", StringType()), ("category", StringType()), ("edited_at", TimestampType()))
 
+# Messages that waited too long for an answer.
+MAIL_ALERTS = _struct(
+    ("mailbox", StringType()),
+    ("uid", LongType()),
+    ("subject", StringType()),
+    ("delivered_at", TimestampType()),
+    ("due_at", TimestampType()),
+)
+
 # Which messages each regular listing of all folders found, and where.
 FOLDER_LISTINGS = _struct(
     ("synced_at", TimestampType()), ("mailbox", StringType()), ("uid", LongType()), ("message_id", StringType())
@@ -136,5 +145,6 @@ __all__ = [
     "SENDER_COUNTS",
     "SENDERS",
     "LABEL_CHANGES",
+    "MAIL_ALERTS",
     "TABLES",
 ]
