@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyard.functions.dates import with_sent_timestamp
-from mailyard.operators.keys import distinct_addresses, distinct_messages
+from mailyard.operators.keys import MESSAGE_KEY, distinct_addresses, distinct_messages
 from mailyard.session import new_run_dir
 from mailyard.sources.store import MailStore, archive_table
 
+#: Message keys (some 50 MB) that go to every task to filter a scan of whole messages.
+MAX_BROADCAST_KEYS = 500_000
+
 
 def store_to_update(spark: SparkSession, root: str | MailStore, store: MailStore | None, kind: str) -> MailStore:
     """Where a job writes: ``store``, else ``root`` if it is one, else a fresh store seeded with ``root``."""
@@ -51,6 +54,20 @@ def messages(spark: SparkSession, root: str | MailStore, *columns: str) -> DataF
     return df.select("mailbox", "uid", *columns)
 
 
+def messages_of(spark: SparkSession, root: str | MailStore, rows: DataFrame, *columns: str) -> DataFrame:
+    """Like :func:`messages`, for the messages that the address ``rows`` belong to.
+
+    Their keys are found first, and up to ``MAX_BROADCAST_KEYS`` of them filter the
+    scan, so that the bodies of other messages are never shuffled.
+    """
+    folder = new_run_dir(spark, "wanted_messages")
+    rows.select("mailbox", F.col("source_uid").alias("uid")).distinct().write.parquet(folder)
+    keys = spark.read.schema("mailbox string, uid long").parquet(folder)
+    small = keys.count() <= MAX_BROADCAST_KEYS
+    wanted = stored_messages(spark, root).join(F.broadcast(keys) if small else keys, MESSAGE_KEY, "left_semi")
+    return distinct_messages(wanted, *columns)
+
+
 def addresses(spark: SparkSession, root: str | MailStore, *roles: str, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Distinct address rows of the given roles (all roles when none given).
 

@@ -124,7 +124,7 @@ def uncategorized_messages(spark: SparkSession, root: str) -> DataFrame:
     """From rows and bodies of stored mail whose registered host has no category."""
     hosts = inputs.mail_hosts(spark, root).filter(F.col("category").isNull())
     rows = _registered_senders(spark, root, hosts)
-    msgs = inputs.messages(spark, root, "subject", "sent", "body")
+    msgs = inputs.messages_of(spark, root, rows, "subject", "sent", "body")
     joined = belonging(rows, msgs, "subject", "sent", "body")
     return joined.select(
         "category", "host_name", "source_uid", "name", "email_address", "subject", "mailbox", "sent", "body"
@@ -177,7 +177,9 @@ def _category_rows(spark: SparkSession, root: str, category: str, *message_colum
     wanted = [c for c in message_columns if c != "sent_ts"]
     if "sent_ts" in message_columns and "sent" not in wanted:
         wanted.append("sent")
-    joined = belonging(rows, inputs.messages(spark, root, *wanted), *wanted)
+    # Whole bodies are shuffled for the messages of this category only.
+    found = inputs.messages_of(spark, root, rows, *wanted) if "body" in wanted else inputs.messages(spark, root, *wanted)
+    joined = belonging(rows, found, *wanted)
     if "sent_ts" in message_columns:
         joined = with_sent_timestamp(joined)
     return joined

@@ -81,3 +81,12 @@ def test_raw_key_jobs_never_read_message_bytes(spark, sf001):
 def test_parse_job_is_the_only_python_step(spark, sf001):
     plan = _plan(ingest.parse_messages(spark, sf001))
     assert plan.count("MapInArrow") == 1
+
+
+@pytest.mark.parametrize("report", [reports.uncategorized_messages, reports.category_messages])
+def test_bodies_are_filtered_before_any_exchange(spark, sf001, report):
+    plan = report(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    lines = plan.splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "body" in line)
+    above = next(i for i in range(scan, -1, -1) if "Exchange" in lines[i] or "BroadcastHashJoin" in lines[i])
+    assert "BroadcastHashJoin" in lines[above] and "LeftSemi" in lines[above]
