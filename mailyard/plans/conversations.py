@@ -10,7 +10,9 @@ from mailyard.functions.dates import month_start
 from mailyard.functions.headers import angle_id, first_header, header_block
 from mailyard.operators.keys import MESSAGE_KEY, clean_mailbox
 from mailyard.operators.parse import parse_raw
+from mailyard.operators.quotes import split_replies
 from mailyard.operators.threads import threads
+from mailyard.plans.ingest import parse_keys
 from mailyard.session import ensure_checkpoint_dir
 from mailyard.sources.store import MailStore, archive_table
 
@@ -41,6 +43,35 @@ def _linked_messages(spark: SparkSession, root: str | MailStore) -> DataFrame:
     return parsed.repartition(*MESSAGE_KEY).distinct().checkpoint()
 
 
+def answered_mail(spark: SparkSession, root: str | MailStore) -> DataFrame:
+    """Each imported answer beside the message that it answers.
+
+    ``(mailbox, uid, from_raw, body, answered_body)``, one row per answer whose
+    message is kept and where both can be parsed.  Of several messages with the
+    Message-ID, the smallest key counts.  Ids are matched first; only the messages
+    of a pair are parsed.
+    """
+    answers = archive_table(spark, root, "reply_mail")
+    raw = archive_table(spark, root, "raw_mail").unionByName(answers).withColumn("mailbox", clean_mailbox(F.col("mailbox")))
+    block = header_block(F.col("content"))
+    ids = raw.select(angle_id(first_header(block, "Message-ID")).alias("id"), F.struct(*MESSAGE_KEY).alias("answered"))
+    ids = ids.filter("id is not null").groupBy("id").agg(F.min("answered").alias("answered"))
+    named = answers.select(
+        clean_mailbox(F.col("mailbox")).alias("mailbox"), "uid", angle_id(first_header(block, "In-Reply-To")).alias("id")
+    )
+    pairs = named.distinct().join(ids, "id").select(*MESSAGE_KEY, "answered")
+    needed = pairs.select(*MESSAGE_KEY).unionByName(pairs.select("answered.*"))
+    parsed = parse_keys(raw, needed, ("from_raw", "body", "error")).filter("error is null").drop("error")
+    answered = parsed.select(F.struct(*MESSAGE_KEY).alias("answered"), F.col("body").alias("answered_body"))
+    return pairs.join(parsed, MESSAGE_KEY).join(answered, "answered").drop("answered")
+
+
+def new_reply_texts(spark: SparkSession, root: str | MailStore) -> DataFrame:
+    """Every imported answer as its writer's own text, the quoted text and the signature."""
+    mail = answered_mail(spark, root)
+    return split_replies(mail.select(*MESSAGE_KEY, F.col("body").alias("text"), "answered_body"))
+
+
 def conversation_status(spark: SparkSession, root: str | MailStore, sent_folder: str = "Sent") -> DataFrame:
     """Each conversation's size, span, subject and senders, and whether it awaits the owner's answer.
 

@@ -320,19 +320,19 @@ def _extract_pending(spark: SparkSession, store: MailStore, batch: str) -> DataF
 
 # -- the sync -----------------------------------------------------------------
 
-def parse_keys(raw: DataFrame, keys: DataFrame, broadcast_keys: int = 500_000) -> DataFrame:
+def parse_keys(raw: DataFrame, keys: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
     """Parse the messages of ``raw`` whose key is in ``keys``, one row per key.
 
-    Whole messages are never shuffled.  Up to ``broadcast_keys`` keys (some
-    50 MB) go to every task, which then parses just those messages; with more
-    keys most of ``raw`` is wanted anyway, so all of it is parsed where it is
-    read and the parsed rows are matched to the keys.
+    Whole messages are never shuffled.  A bounded number of keys goes to every
+    task, which then parses just those messages; with more keys most of ``raw`` is
+    wanted anyway, so all of it is parsed where it is read and the parsed rows are
+    matched to the keys.  ``columns`` names the parsed columns to keep (default: all).
     """
-    keys = keys.persist(StorageLevel.MEMORY_AND_DISK)
-    if keys.count() <= broadcast_keys:
-        parsed = parse_raw(raw.join(F.broadcast(keys), MESSAGE_KEY, "left_semi"))
-    else:
-        parsed = parse_raw(raw).join(keys, MESSAGE_KEY, "left_semi")
+    keys, small = inputs.wanted_keys(keys)
+    wanted = raw.join(F.broadcast(keys), MESSAGE_KEY, "left_semi") if small else raw
+    parsed = parse_raw(wanted)
+    parsed = parsed.select(*MESSAGE_KEY, *columns) if columns else parsed
+    parsed = parsed if small else parsed.join(keys, MESSAGE_KEY, "left_semi")
     return parsed.repartition(*MESSAGE_KEY).distinct()
 
 

@@ -54,16 +54,21 @@ def messages(spark: SparkSession, root: str | MailStore, *columns: str) -> DataF
     return df.select("mailbox", "uid", *columns)
 
 
+def wanted_keys(keys: DataFrame) -> tuple[DataFrame, bool]:
+    """The distinct message keys, written once, and whether they are few enough to go to every task."""
+    folder = new_run_dir(keys.sparkSession, "wanted_messages")
+    keys.select(*MESSAGE_KEY).distinct().write.parquet(folder)
+    written = keys.sparkSession.read.schema("mailbox string, uid long").parquet(folder)
+    return written, written.count() <= MAX_BROADCAST_KEYS
+
+
 def messages_of(spark: SparkSession, root: str | MailStore, rows: DataFrame, *columns: str) -> DataFrame:
     """Like :func:`messages`, for the messages that the address ``rows`` belong to.
 
     Their keys are found first, and up to ``MAX_BROADCAST_KEYS`` of them filter the
     scan, so that the bodies of other messages are never shuffled.
     """
-    folder = new_run_dir(spark, "wanted_messages")
-    rows.select("mailbox", F.col("source_uid").alias("uid")).distinct().write.parquet(folder)
-    keys = spark.read.schema("mailbox string, uid long").parquet(folder)
-    small = keys.count() <= MAX_BROADCAST_KEYS
+    keys, small = wanted_keys(rows.select("mailbox", F.col("source_uid").alias("uid")))
     wanted = stored_messages(spark, root).join(F.broadcast(keys) if small else keys, MESSAGE_KEY, "left_semi")
     return distinct_messages(wanted, *columns)
 
