@@ -8,13 +8,13 @@ give a few minimum hashes, one per band; one row to a band keeps recall high
 a band are joined and verified by their exact Jaccard similarity; components of
 similar paragraphs are clusters, of which the first occurrence stays.
 
-Texts without full stops, lists and long sentences may share a passage but no
-paragraph.  So stretches of ``min_words`` words are compared too, as exact copies:
-of each ``min_words`` neighbouring ones, that with the smallest hash (winnowing).
-Any ``2 * min_words - 1`` words that two texts share hold one that both chose.
+Paragraphs end with sentences and lines.  Texts without full stops, lists and long
+sentences have too few of these, so there a paragraph ends at words chosen by a
+hash of the word and the one before it: those with the smallest hash among their
+neighbours.
 
 A single repeated sentence is ordinary language.  Only runs of touching repeated
-paragraphs and stretches with at least ``min_words`` words count as a passage.
+paragraphs with at least ``min_words`` words count as a passage.
 """
 
 from __future__ import annotations
@@ -32,11 +32,17 @@ from mailyard.llm.work_tables import small_side, written
 from mailyard.operators.components import connected_components
 
 SHINGLE, SIMILARITY, BANDS = 5, 0.8, 3
-#: Fewest words in a run of repeated paragraphs and stretches.  A repeated passage may lose its ends
+#: A chosen end has the smallest hash among this many words on either side, so paragraphs keep five words.
+NEIGHBOURS = SHINGLE - 1
+#: Words are chosen only this far from the end of a sentence or line, which keeps sentences of up to 16 words whole.
+QUIET = 8
+#: Fewest words in a run of repeated paragraphs.  A repeated passage may lose its ends
 #: to the text around it, so this is half of the 50 words looked for.
 MIN_WORDS = 25
 #: Tables of up to this many 8-byte keys are broadcast; larger ones are joined by a shuffle.
 MAX_BROADCAST_KEYS = 3_000_000
+#: Paragraphs that hold more than one in this many of all rows are joined by broadcast: there are fewer than this.
+MAX_COMMON_KEYS = 20_000
 
 _STOP = np.zeros(256, bool)
 _STOP[np.frombuffer(b".!?", np.uint8)] = True
@@ -45,35 +51,41 @@ _LOWER[65:91] += 32
 _LAST = np.uint64(2**64 - 1)
 
 
-def _over_runs(pick: np.ufunc, values: np.ndarray, n: int) -> np.ndarray:
-    """``pick`` (minimum or maximum) over each run of ``n`` consecutive values."""
+def _around(pick: np.ufunc, values: np.ndarray, n: int, beyond: int | bool) -> np.ndarray:
+    """``pick`` (minimum or maximum) over each value and ``n`` on either side; ``beyond`` lies past the edges."""
+    edge = np.full(n, beyond, values.dtype)
+    values = np.concatenate([edge, values, edge])
     reach = 1
-    while reach < n:
-        step = min(reach, n - reach)
+    while reach < 2 * n + 1:
+        step = min(reach, 2 * n + 1 - reach)
         values = pick(values[:-step], values[step:])
         reach += step
     return values
 
 
-def choose_stretches(hashes: np.ndarray, text_of: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """First words and hashes of the stretches of ``n`` words that are smallest among ``n`` neighbours."""
-    found = window_hashes(hashes, n)
-    if not len(found):
-        return np.zeros(0, np.int64), found
-    # The n - 1 stretches over the edge of two texts keep the neighbours of one text from the next.
-    found[text_of[: len(found)] != text_of[n - 1 :]] = _LAST
-    edge = np.full(n - 1, _LAST)
-    least = _over_runs(np.minimum, np.concatenate([edge, found, edge]), n)
-    chosen = np.flatnonzero((_over_runs(np.maximum, least, n) == found) & (found != _LAST))
-    return chosen, found[chosen]
+def paragraph_ends(hashes: np.ndarray, closing: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Numbers of the words that end a paragraph.
 
+    ``ends`` marks words that end a sentence or line, ``closing`` those that end a
+    text.  An end fewer than five words after the one before does not count.
+    """
+    stop = np.flatnonzero(ends)
+    stop = stop[(np.diff(stop, prepend=-1) >= SHINGLE) | closing[stop]]
+    ended = np.zeros(len(hashes), bool)
+    ended[stop] = True
+    pairs = np.append(_LAST, window_hashes(hashes, 2))
+    pairs[_around(np.logical_or, ended, QUIET, True)] = _LAST
+    chosen = np.flatnonzero((_around(np.minimum, pairs, NEIGHBOURS, _LAST) == pairs) & (pairs != _LAST))
+    # Repeated words may tie within a few words of each other; the first of such a row ends a paragraph.
+    chosen = chosen[np.diff(chosen, prepend=-SHINGLE) >= SHINGLE]
+    ended[chosen] = True
+    return np.flatnonzero(ended)
 
-def cut_paragraphs(texts: pa.Array, min_words: int = MIN_WORDS) -> dict[str, np.ndarray | pa.Array]:
-    """Paragraphs and chosen stretches of a slice of texts, each with its place and hashes.
 
-    Paragraphs lie end to end.  One ends with a sentence or line of at least five
-    words; shorter ones go with what follows.  Paragraphs of fewer than five words
-    are left out.  Stretches have ``min_words`` words, one band and no text.
+def cut_paragraphs(texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+    """Paragraphs of a slice of texts, each with its place and hashes.
+
+    Paragraphs lie end to end; those of fewer than five words, at the end of a text, are left out.
     """
     data, offsets = utf8(texts)
     data = _LOWER[data]
@@ -86,30 +98,26 @@ def cut_paragraphs(texts: pa.Array, min_words: int = MIN_WORDS) -> dict[str, np.
     breaks = np.concatenate([[0], np.cumsum(data == 10)])
     ends = closing | _STOP[data[words.ends - 1]]
     ends[:-1] |= breaks[words.starts[1:]] > breaks[words.ends[:-1]]
-    stop = np.flatnonzero(ends)
-    stop = stop[(np.diff(stop, prepend=-1) >= SHINGLE) | closing[stop]]
+    hashes = SpanHasher(data)(words.starts, words.ends)
+    stop = paragraph_ends(hashes, closing, ends)
 
     first, last = np.concatenate([[0], stop[:-1] + 1]), stop
     full = np.flatnonzero(last - first + 1 >= SHINGLE)
     first, last = first[full], last[full]
-    hashes = SpanHasher(data)(words.starts, words.ends)
+    if not len(first):
+        return {}
     windows = window_hashes(hashes, SHINGLE)
     below = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(windows))])
     same = below[last - SHINGLE + 2] - below[first]
     ranges = np.stack([first, last - SHINGLE + 2], 1).ravel()
     text_of = np.repeat(np.arange(len(texts)), words.counts())
-    chosen, keys = choose_stretches(hashes, text_of, min_words)
     out = {}
     for band in range(BANDS):
         values = np.append(mix(windows ^ np.uint64(0x5851F42D4C957F2D * (band + 1) % 2**64)), _LAST)
-        values = np.minimum.reduceat(values, ranges)[::2] if len(full) else values[:0]
-        unused = np.repeat([False, band > 0], [len(full), len(keys)])
-        out[f"band{band}"] = pa.array(np.concatenate([values, keys]).view(np.int64), mask=unused)
+        out[f"band{band}"] = np.minimum.reduceat(values, ranges)[::2].view(np.int64)
     raw = data.tobytes()
     parts = [raw[a:b] for a, b in zip(words.starts[first], words.ends[last], strict=True)]
-    out["text"] = pa.array(parts + [None] * len(keys), pa.binary())
-
-    first, last = np.concatenate([first, chosen]), np.concatenate([last, chosen + min_words - 1])
+    out["text"] = pa.array(parts, pa.binary())
     row = text_of[first]
     begin = np.where(first == words.first[row], offsets[row], words.starts[first])
     end = np.where(last + 1 == words.first[row + 1], offsets[row + 1], words.starts[np.minimum(last + 1, count - 1)])
@@ -120,17 +128,17 @@ def cut_paragraphs(texts: pa.Array, min_words: int = MIN_WORDS) -> dict[str, np.
         "start": chars[begin] - chars[offsets[row]],
         "end": chars[end] - chars[offsets[row]],
         "n_words": last - first + 1,
-        "same": np.concatenate([same, keys]).view(np.int64),
+        "same": same.view(np.int64),
     }
 
 
-def paragraphs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The table of paragraphs and stretches of ``(id, text)`` rows; ``part`` is the number of the first word."""
+def paragraphs(docs: DataFrame) -> DataFrame:
+    """The table of paragraphs of ``(id, text)`` rows; ``part`` is the number of the first word."""
     names = ["part", "start", "end", "n_words", "same", *(f"band{b}" for b in range(BANDS))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            if found := cut_paragraphs(batch["text"], min_words):
+            if found := cut_paragraphs(batch["text"]):
                 columns = [pa.array(found[n], pa.int64()) for n in names]
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"].take(pa.array(found["row"])), *columns, found["text"]], names=["id", *names, "text"]
@@ -197,6 +205,29 @@ def join_passages(ids: pa.Array, found: pa.ListArray, min_words: int) -> list[pa
     ]
 
 
+def first_places(found: DataFrame, clusters: DataFrame) -> DataFrame:
+    """``(same, n, _first)``: each text of a repeated cluster, its occurrences, and the cluster's first place.
+
+    Occurrences are counted for each text before clusters are joined, so no task gets all places of a common one.
+    """
+    texts = found.groupBy("same").agg(F.min(F.struct("id", "part", "same")).alias("_first"), F.count(F.lit(1)).alias("n"))
+    texts = texts.join(clusters.withColumnRenamed("node", "same"), "same", "left")
+    texts = written(texts.withColumn("cluster", F.coalesce("component", "same")), "paragraph_texts")
+    first = texts.groupBy("cluster").agg(F.min("_first").alias("_first"), F.sum("n").alias("total"))
+    first = first.filter("total > 1").drop("total")
+    return written(texts.select("same", "n", "cluster").join(first, "cluster").drop("cluster"), "first_places")
+
+
+def joined_on_common_key(rows: DataFrame, facts: DataFrame, key: str, common: int) -> DataFrame:
+    """``rows`` with the ``facts`` of their key, which has ``n`` rows.
+
+    Facts of keys with more than ``common`` rows go to every task; only rows of other keys are shuffled.
+    """
+    often = F.broadcast(facts.filter(F.col("n") > common))
+    rest = rows.join(often.select(key), key, "left_anti").join(facts.filter(F.col("n") <= common), key)
+    return rows.join(often, key).unionByName(rest)
+
+
 def repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS
 ) -> DataFrame:
@@ -206,13 +237,14 @@ def repeated_passages(
     place in code points (``end`` exclusive), the smallest id of a document that
     holds its first repeated part, and the ranges to cut, ``array<struct<start, end>>``.
     Words are cut only where an earlier place, by id and position, holds them or a near copy.
-    Any ``2 * min_words - 1`` words that stand in two places are found, whatever their punctuation.
+    Of passages of 50 words that start and end within other sentences and have no full
+    stops, some 98 in 100 are found, and practically all of 60 words.
     Documents without a repeated passage, null, empty and very short texts, and
-    rows with a null id have no rows; repeated rows count once.
+    rows with a null id have no rows; repeated rows count once; an empty table gives no rows.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).filter("id is not null")
-    table = written(paragraphs(texts, min_words), "paragraphs")
-    bands = F.array_compact(F.array(*(F.col(f"band{b}") for b in range(BANDS))))
+    table = written(paragraphs(texts), "paragraphs")
+    bands = F.array(*(F.col(f"band{b}") for b in range(BANDS)))
     values = table.select(F.explode(bands).alias("band")).groupBy("band").agg(F.count(F.lit(1)).alias("n"))
     values = written(values.filter("n > 1").select("band"), "repeated_bands")
     place = ["id", "part", "start", "end", "n_words", "same"]
@@ -229,11 +261,9 @@ def repeated_passages(
     links = written(links.distinct(), "paragraph_links")
     clusters = connected_components(links.select(F.explode(F.array("a", "b")).alias("node")), links)
 
-    found = hits.select(*place).distinct()
-    found = found.join(clusters.withColumnRenamed("node", "same"), "same", "left")
-    found = found.withColumn("cluster", F.coalesce("component", "same"))
-    first = found.groupBy("cluster").agg(F.min(F.struct("id", "part", "same")).alias("_first"), F.count(F.lit(1)).alias("n"))
-    found = found.join(first.filter("n > 1"), "cluster").select(
+    found = written(hits.select(*place).distinct(), "repeated_paragraphs")
+    found = joined_on_common_key(found, first_places(found, clusters), "same", found.count() // MAX_COMMON_KEYS)
+    found = found.select(
         "id",
         F.struct(
             "part",
@@ -264,20 +294,20 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """``docs`` with repeated passages cut from the text; every row and column stays."""
     found = repeated_passages(docs, id_col, text_col, min_words)
-    cuts = found.filter(F.size("removed") > 0).groupBy(F.col(id_col).alias("_id"))
-    cuts = cuts.agg(F.array_sort(F.flatten(F.collect_list("removed"))).alias("_cuts"))
+    cuts = found.filter(F.size("removed") > 0).groupBy(F.col(id_col).alias("id"))
+    cuts = cuts.agg(F.array_sort(F.flatten(F.collect_list("removed"))).alias("cuts"))
     cuts = small_side(written(cuts, "passage_cuts"), MAX_BROADCAST_KEYS // 15)
-    text = F.col(f"docs.{text_col}")
+    # The row is one column here, so its own names never meet those used below.
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(id_col).alias("id"))
+    text = F.col("row")[text_col]
 
     def keep(done, cut):
         part = F.substring(text, done["at"] + 1, (cut["start"] - done["at"]).cast("int"))
         return F.struct(cut["end"].cast("int").alias("at"), F.concat(done["kept"], part).alias("kept"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("kept"))
-    rest = F.aggregate("_cuts", start, keep, lambda d: F.concat(d["kept"], F.substring(text, d["at"] + 1, F.length(text))))
-    joined = docs.alias("docs").join(cuts, F.col(f"docs.{id_col}") == F.col("_id"), "left")
-    columns = [
-        F.when(F.col("_cuts").isNull(), text).otherwise(rest).alias(c) if c == text_col else F.col(f"docs.`{c}`")
-        for c in docs.columns
-    ]
-    return joined.select(*columns)
+    rest = F.aggregate("cuts", start, keep, lambda d: F.concat(d["kept"], F.substring(text, d["at"] + 1, F.length(text))))
+    shortened = F.when(F.col("cuts").isNull(), text).otherwise(rest)
+    return rows.join(cuts, "id", "left").select(
+        *(shortened.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns)
+    )
