@@ -34,8 +34,8 @@ from mailyard.operators.components import connected_components
 SHINGLE, SIMILARITY, BANDS = 5, 0.8, 3
 #: A chosen end has the smallest hash among this many words on either side, so paragraphs keep five words.
 NEIGHBOURS = SHINGLE - 1
-#: Words are chosen only this far from the end of a sentence or line, which keeps sentences of up to 16 words whole.
-QUIET = 8
+#: Words are chosen only this far from the end of a sentence or line, which keeps sentences of up to 32 words whole.
+QUIET = 16
 #: Fewest words in a run of repeated paragraphs.  A repeated passage may lose its ends
 #: to the text around it, so this is half of the 50 words looked for.
 MIN_WORDS = 25
@@ -237,8 +237,9 @@ def repeated_passages(
     place in code points (``end`` exclusive), the smallest id of a document that
     holds its first repeated part, and the ranges to cut, ``array<struct<start, end>>``.
     Words are cut only where an earlier place, by id and position, holds them or a near copy.
-    Of passages of 50 words that start and end within other sentences and have no full
-    stops, some 98 in 100 are found, and practically all of 60 words.
+    In texts without full stops, some 98 in 100 of the shared passages of 50 words are found,
+    and practically all of 60.  Next to a full stop of the text around it, a passage that
+    starts or ends within a sentence may lose 16 words more there.
     Documents without a repeated passage, null, empty and very short texts, and
     rows with a null id have no rows; repeated rows count once; an empty table gives no rows.
     """
