@@ -7,7 +7,7 @@ so results stay small; the operators themselves return texts, ids and spans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyard.llm import (
@@ -32,6 +32,12 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def _count_kind(spans: str, field: str, kind: int) -> Column:
+    """How many of a row's spans have the number ``kind`` in ``field``."""
+    # The function takes one argument only: a second one would be given the span's position.
+    return F.size(F.filter(spans, lambda span: span[field] == kind)).cast("long")
+
+
 def sentencepiece_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document, decode its ids, and return digests of both."""
     model = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
@@ -81,8 +87,7 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     found = secrets.find_secrets(_table(spark, root, "documents").select("doc_id", "text"), rules)
     base = F.filter("secrets", lambda s: s["rule"] < len(secrets.BASE_RULES))
     counts = [
-        F.size(F.filter("secrets", lambda s, i=i: s["rule"] == i)).cast("long").alias(f"n_{rule.kind}")
-        for i, rule in enumerate(secrets.BASE_RULES)
+        _count_kind("secrets", "rule", i).alias(f"n_{rule.kind}") for i, rule in enumerate(secrets.BASE_RULES)
     ]
     return found.select(
         "doc_id",
