@@ -117,8 +117,7 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"], s["end"])), ",")
 
     counts = [
-        F.size(F.filter("certain", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
-        for i, kind in enumerate(personal_data.KINDS)
+        _count_kind("certain", "kind", i).alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)
     ]
     return found.select("doc_id", *counts, F.sha2(listed("certain"), 256).alias("base_sha256"), listed("found").alias("spans"))
 
