@@ -6,9 +6,9 @@ open sequence has, so the tightest one that still takes a piece is the lowest
 set bit at or above the piece's length.  When too many are open, the fullest
 closes first.
 
-Tokenizing and packing are separate: only (key, length) rows are dealt to the
-packing tasks, a bounded number to each, so the work is spread at any size and
-each task leaves at most its last open sequences part-filled.
+Tokenizing and packing are separate: pieces are dealt to the packing tasks by a
+hash, about the same number to each, so the work is spread at any size and each
+task leaves at most its last open sequences part-filled.
 """
 
 from __future__ import annotations
@@ -134,8 +134,8 @@ def best_fit_pack(
     ``pieces`` has a column ``length`` (1 to ``capacity``; anything else raises an
     error) and any others, which stay.  Within a sequence the pieces lie end to
     end from 0.  ``sequence_id`` has gaps.  ``pieces`` is written to the work
-    folder first, and each packing task sorts its rows, so a lost task gives the same
-    places again.
+    folder first.  Rows are dealt by their hash and sorted by it, so the same pieces get
+    the same places in every run.
     """
     fixed = written(pieces, "pieces")
     tasks = max(1, math.ceil(fixed.count() / pieces_per_task))
@@ -152,8 +152,9 @@ def best_fit_pack(
             )
 
     out = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    # Shuffled rows come in any order, and places depend on it; a hash keeps long and short pieces mixed.
-    dealt = fixed.repartition(tasks).sortWithinPartitions(F.xxhash64(*fixed.columns), *fixed.columns)
+    # Places depend on a row's task and on the order; a hash fixes both and keeps long and short pieces mixed.
+    mixed = F.xxhash64(*fixed.columns)
+    dealt = fixed.repartition(tasks, mixed).sortWithinPartitions(mixed, *fixed.columns)
     return dealt.mapInArrow(run, f"{out}, sequence_id long, offset long")
 
 
@@ -162,8 +163,10 @@ def pack_documents(
 ) -> DataFrame:
     """Tokenize and pack whole documents.
 
-    Returns ``(doc id, piece, start, length, ids_crc32, sequence_id, offset)``:
-    where each piece comes from, where it goes, and a checksum of its ids.
+    Returns ``(doc id, piece, start, length, ids, sequence_id, offset)``: where each
+    piece comes from, its token ids (see :func:`tokenize_pieces`), and where they go.
+    A sequence is its pieces' ids in order of ``offset``.
     """
     pieces = tokenize_pieces(docs, vocabulary_path, end_id, capacity, **columns)
-    return best_fit_pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    # With their ids, 25,000 pieces of 1024 tokens are 100 MB, which a task sorts in memory.
+    return best_fit_pack(pieces, capacity, pieces_per_task=25_000)

@@ -53,7 +53,8 @@ def sentencepiece_round_trip(spark: SparkSession, root: str, tokenizer_dir: str
 def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each document's pieces lie in sequences of 1024 tokens."""
     vocabulary = tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)
-    return packing.pack_documents(_table(spark, root, "documents"), vocabulary, end_id=2, capacity=1024)
+    pieces = packing.tokenize_pieces(_table(spark, root, "documents"), vocabulary, end_id=2, capacity=1024)
+    return packing.best_fit_pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=1024)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
