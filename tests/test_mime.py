@@ -5,11 +5,12 @@ Every message here is made up for the test.
 
 import base64
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from mailyard.functions.mime import EMPTY_MESSAGE, UNKNOWN_CHARSET, parse_message
-from mailyard.operators.parse import parse_raw, reject_rows, stored_rows
+from mailyard.operators.parse import message_slices, parse_raw, reject_rows, stored_rows
 
 CRLF = "\r\n"
 
@@ -164,3 +165,10 @@ def test_parse_matches_stored_messages(spark, sf001):
     assert joined.filter((F.col("p.body") != F.col("s.body")) & ~attached).count() == 0
     for c in ["to_raw", "from_raw", "subject", "cc_raw", "sent", "received"]:
         assert joined.filter(~F.col(f"p.{c}").eqNullSafe(F.col(f"s.{c}"))).count() == 0, c
+
+
+def test_messages_are_parsed_in_slices_of_bounded_size():
+    sizes = [5, 5, 5, 30, 0, 4, None]
+    batch = pa.RecordBatch.from_pydict({"content": pa.array([None if n is None else b"x" * n for n in sizes], pa.binary())})
+    slices = [s.column("content").to_pylist() for s in message_slices([batch, batch.slice(0, 0)], max_bytes=10)]
+    assert [[c if c is None else len(c) for c in s] for s in slices] == [[5, 5], [5], [30], [0, 4, None]]
