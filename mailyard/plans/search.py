@@ -16,6 +16,26 @@ def _words(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)), F.lower)
 
 
+def _word_counts(texts: DataFrame, words: Column) -> DataFrame:
+    """``(mailbox, uid, word, n)``: how often each word occurs in each message, counted within its row.
+
+    Equal words stand together once sorted, so a word's count is the distance from
+    its first place to the next word's, and no task holds the words of many messages.
+    """
+    # One step each, so that the sorted words are computed once and not for every place.
+    rows = texts.select(*MESSAGE_KEY, F.sort_array(words).alias("words")).filter(F.size("words") > 0)
+    first = F.filter(
+        F.sequence(F.lit(0), F.size("words") - 1), lambda i: (i == 0) | (F.get("words", i) != F.get("words", i - 1))
+    )
+    rows = rows.select(*MESSAGE_KEY, "words", first.alias("first"))
+
+    def count(at: Column, number: Column) -> Column:
+        end = F.coalesce(F.get("first", number + 1), F.size("words"))
+        return F.struct(F.get("words", at).alias("word"), (end - at).cast("long").alias("n"))
+
+    return rows.select(*MESSAGE_KEY, F.inline(F.transform("first", count)))
+
+
 def build_word_index(spark: SparkSession, root: str | MailStore, index: str) -> str:
     """Write the word index of all stored messages to the new folder ``index``.
 
@@ -28,8 +48,7 @@ def build_word_index(spark: SparkSession, root: str | MailStore, index: str) ->
     stored = inputs.stored_messages(spark, root)
     sized = stored.select(*MESSAGE_KEY, "subject", F.size(_words(text)).alias("n_words"))
     sized.repartition(*MESSAGE_KEY).distinct().write.parquet(f"{index}/messages")
-    words = inputs.messages(spark, root, "subject", "body").select(*MESSAGE_KEY, F.explode(_words(text)).alias("word"))
-    postings = words.groupBy(*MESSAGE_KEY, "word").agg(F.count(F.lit(1)).alias("n"))
+    postings = _word_counts(inputs.messages(spark, root, "subject", "body"), _words(text))
     order = ["word", *MESSAGE_KEY]
     postings.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(f"{index}/postings")
     return index

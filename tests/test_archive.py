@@ -7,6 +7,7 @@ import hashlib
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import empty_tables, rows_of, same_rows, utc
 from mailyard.plans import archive, conversations, hosts, reports, search
@@ -171,6 +172,13 @@ def test_attached_files_are_listed_and_written_once(spark, tmp_path):
         assert [(r["sha256"], bytes(r["content"])) for r in written.collect()] == [(digest, b"hello")]
 
 
+def test_index_words_are_counted_within_their_message(spark):
+    texts = spark.createDataFrame([("A", 1, "b a b c b"), ("A", 2, ""), ("B", 1, "a")], "mailbox string, uid long, text string")
+    counts = search._word_counts(texts, search._words(F.col("text")))
+    assert rows_of(counts) == [("A", 1, "a", 1), ("A", 1, "b", 3), ("A", 1, "c", 1), ("B", 1, "a", 1)]
+    assert "Aggregate" not in counts._jdf.queryExecution().toString()
+
+
 def test_search_ranks_by_bm25(spark, tmp_path):
     root = empty_tables(
         spark,
