@@ -163,10 +163,10 @@ def pack_documents(
 ) -> DataFrame:
     """Tokenize and pack whole documents.
 
-    Returns ``(doc id, piece, start, length, ids, sequence_id, offset)``: where each
-    piece comes from, its token ids (see :func:`tokenize_pieces`), and where they go.
-    A sequence is its pieces' ids in order of ``offset``.
+    Returns ``(doc id, piece, start, length, ids, ids_crc32, sequence_id, offset)``:
+    where each piece comes from, its token ids (see :func:`tokenize_pieces`) with a
+    checksum, and where they go.  A sequence is its pieces' ids in order of ``offset``.
     """
     pieces = tokenize_pieces(docs, vocabulary_path, end_id, capacity, **columns)
     # With their ids, 25,000 pieces of 1024 tokens are 100 MB, which a task sorts in memory.
-    return best_fit_pack(pieces, capacity, pieces_per_task=25_000)
+    return best_fit_pack(pieces.withColumn("ids_crc32", F.crc32("ids")), capacity, pieces_per_task=25_000)
