@@ -1,7 +1,7 @@
 """Whole texts as flat numpy arrays, for the operators that run on Arrow batches.
 
 The functions work on any Arrow string column.  A null text counts as empty.
-Work is cut into slices of a few megabytes of text, so a task's memory depends
+Work is cut into slices of half a megabyte of text, so a task's memory depends
 on the slice size and on the longest single text, not on the batch it was given.
 """
 
@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+#: Arrays over a slice's bytes and words take some 40 times its size.
+SLICE_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True

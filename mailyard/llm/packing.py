@@ -26,8 +26,11 @@ from mailyard.llm.byte_bpe import ByteBpe
 from mailyard.llm.files import read_bytes
 from mailyard.llm.work_tables import written
 
-#: Words repeat, so larger slices of text have fewer distinct ones to segment.
-SLICE_BYTES = 4 << 20
+#: Words repeat, so larger slices of text have fewer distinct ones to segment, but arrays over a slice's tokens take
+#: some ten times its size.
+SLICE_BYTES = 1 << 20
+#: Placed pieces that leave a worker at a time; with their ids, 4 MB at 1024 tokens each.
+ROWS_OUT = 1000
 _VOCABULARIES: dict[int, ByteBpe] = {}
 
 
@@ -146,10 +149,12 @@ def best_fit_pack(
         packer = BestFit(capacity, max_open, TaskContext.get().partitionId(), tasks)
         for batch in batches:
             places = np.array([packer.place(n) for n in batch["length"].to_pylist()], np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays(
+            placed = pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(places[:, 0].copy()), pa.array(places[:, 1].copy())],
                 names=[*batch.schema.names, "sequence_id", "offset"],
             )
+            for start in range(0, placed.num_rows, ROWS_OUT):
+                yield placed.slice(start, ROWS_OUT)
 
     out = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     # Places depend on a row's task and on the order; a hash fixes both and keeps long and short pieces mixed.
