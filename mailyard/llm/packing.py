@@ -6,19 +6,20 @@ open sequence has, so the tightest one that still takes a piece is the lowest
 set bit at or above the piece's length.  When too many are open, the fullest
 closes first.
 
-Tokenizing and packing are separate: pieces are dealt to the packing tasks by a
-hash, about the same number to each, so the work is spread at any size and each
-task leaves at most its last open sequences part-filled.
+Rows are dealt to the packing tasks by a hash, about the same amount to each, so
+the work is spread at any size and each task leaves at most its last open
+sequences part-filled.  Whole documents are dealt as texts and tokenized where
+they are packed, so their token ids are never shuffled or stored on the way.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyard.llm.arrow_text import text_slices
@@ -31,6 +32,13 @@ from mailyard.llm.work_tables import written
 SLICE_BYTES = 1 << 20
 #: Placed pieces that leave a worker at a time; with their ids, 4 MB at 1024 tokens each.
 ROWS_OUT = 1000
+#: Text that a task tokenizes and packs: little enough to sort in memory, enough to fill nearly all sequences.
+TEXT_BYTES_PER_TASK = 32 << 20
+#: What a row takes in a sort beside its text.
+ROW_BYTES = 64
+#: Sequences that a task keeps open.
+MAX_OPEN = 4096
+Batches = Iterator[pa.RecordBatch]
 _VOCABULARIES: dict[int, ByteBpe] = {}
 
 
@@ -42,26 +50,22 @@ def _vocabulary(ranks: bytes) -> ByteBpe:
     return _VOCABULARIES[key]
 
 
-def tokenize_pieces(
-    docs: DataFrame,
-    vocabulary_path: str,
-    end_id: int,
-    capacity: int = 1024,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-) -> DataFrame:
-    """Token ids of each document, cut into pieces that fit a sequence.
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(docs[id_col].alias("_id"), docs[text_col].cast("string").alias("_text"))
 
-    Returns ``(id_col, piece int, start long, length long, ids binary)``.  ``ids``
-    holds the piece's ids as little-endian unsigned 32-bit numbers.  A document is
-    its text's ids and ``end_id``.  One longer than ``capacity`` is cut from its
-    end into full pieces, so only its first may be shorter.  A null or empty text
-    is one piece holding ``end_id`` alone; repeated rows give repeated pieces;
-    other columns are ignored; an empty table gives no rows.
-    """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(read_bytes(vocabulary_path))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _piece_schema(rows: DataFrame, id_col: str) -> str:
+    id_type = rows.schema["_id"].dataType.simpleString()
+    return f"`{id_col}` {id_type}, piece int, start long, length long, ids binary"
+
+
+def _tokenizer(
+    spark: SparkSession, vocabulary_path: str, end_id: int, capacity: int, id_col: str
+) -> Callable[[Batches], Batches]:
+    """What turns batches of ``(_id, _text)`` into pieces within a task."""
+    vocabulary = spark.sparkContext.broadcast(read_bytes(vocabulary_path))
+
+    def run(batches: Batches) -> Batches:
         bpe = _vocabulary(vocabulary.value)
         for batch in text_slices(batches, "_text", SLICE_BYTES):
             ids, count = bpe.ids(batch["_text"])
@@ -86,9 +90,29 @@ def tokenize_pieces(
                 names=[id_col, "piece", "start", "length", "ids"],
             )
 
-    rows = docs.select(docs[id_col].alias("_id"), docs[text_col].cast("string").alias("_text"))
-    id_type = rows.schema["_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"`{id_col}` {id_type}, piece int, start long, length long, ids binary")
+    return run
+
+
+def tokenize_pieces(
+    docs: DataFrame,
+    vocabulary_path: str,
+    end_id: int,
+    capacity: int = 1024,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """Token ids of each document, cut into pieces that fit a sequence.
+
+    Returns ``(id_col, piece int, start long, length long, ids binary)``.  ``ids``
+    holds the piece's ids as little-endian unsigned 32-bit numbers.  A document is
+    its text's ids and ``end_id``.  One longer than ``capacity`` is cut from its
+    end into full pieces, so only its first may be shorter.  A null or empty text
+    is one piece holding ``end_id`` alone; repeated rows give repeated pieces;
+    other columns are ignored; an empty table gives no rows.
+    """
+    rows = _texts(docs, id_col, text_col)
+    run = _tokenizer(docs.sparkSession, vocabulary_path, end_id, capacity, id_col)
+    return rows.mapInArrow(run, _piece_schema(rows, id_col))
 
 
 class BestFit:
@@ -129,8 +153,32 @@ class BestFit:
         return sequence, self.capacity - space
 
 
+def _dealt(rows: DataFrame, tasks: int) -> DataFrame:
+    """``rows`` in ``tasks`` partitions, each in a fixed order.
+
+    Places depend on a row's task and on the order; a hash fixes both and keeps long and short pieces mixed.
+    """
+    mixed = F.xxhash64(*rows.columns)
+    return rows.repartition(tasks, mixed).sortWithinPartitions(mixed, *rows.columns)
+
+
+def _placed(batches: Batches, capacity: int, max_open: int, tasks: int) -> Batches:
+    """One task's pieces with ``sequence_id`` and ``offset``, placed in the order they come."""
+    from pyspark import TaskContext
+
+    packer = BestFit(capacity, max_open, TaskContext.get().partitionId(), tasks)
+    for batch in batches:
+        places = np.array([packer.place(n) for n in batch["length"].to_pylist()], np.int64).reshape(-1, 2)
+        placed = pa.RecordBatch.from_arrays(
+            [*batch.columns, pa.array(places[:, 0].copy()), pa.array(places[:, 1].copy())],
+            names=[*batch.schema.names, "sequence_id", "offset"],
+        )
+        for start in range(0, placed.num_rows, ROWS_OUT):
+            yield placed.slice(start, ROWS_OUT)
+
+
 def best_fit_pack(
-    pieces: DataFrame, capacity: int = 1024, max_open: int = 4096, pieces_per_task: int = 200_000
+    pieces: DataFrame, capacity: int = 1024, max_open: int = MAX_OPEN, pieces_per_task: int = 200_000
 ) -> DataFrame:
     """Give each row of ``pieces`` its place: ``sequence_id long`` and ``offset long``.
 
@@ -143,35 +191,37 @@ def best_fit_pack(
     fixed = written(pieces, "pieces")
     tasks = max(1, math.ceil(fixed.count() / pieces_per_task))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        packer = BestFit(capacity, max_open, TaskContext.get().partitionId(), tasks)
-        for batch in batches:
-            places = np.array([packer.place(n) for n in batch["length"].to_pylist()], np.int64).reshape(-1, 2)
-            placed = pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(places[:, 0].copy()), pa.array(places[:, 1].copy())],
-                names=[*batch.schema.names, "sequence_id", "offset"],
-            )
-            for start in range(0, placed.num_rows, ROWS_OUT):
-                yield placed.slice(start, ROWS_OUT)
+    def run(batches: Batches) -> Batches:
+        return _placed(batches, capacity, max_open, tasks)
 
     out = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    # Places depend on a row's task and on the order; a hash fixes both and keeps long and short pieces mixed.
-    mixed = F.xxhash64(*fixed.columns)
-    dealt = fixed.repartition(tasks, mixed).sortWithinPartitions(mixed, *fixed.columns)
-    return dealt.mapInArrow(run, f"{out}, sequence_id long, offset long")
+    return _dealt(fixed, tasks).mapInArrow(run, f"{out}, sequence_id long, offset long")
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary_path: str, end_id: int = 2, capacity: int = 1024, **columns: str
+    docs: DataFrame,
+    vocabulary_path: str,
+    end_id: int = 2,
+    capacity: int = 1024,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Tokenize and pack whole documents.
 
-    Returns ``(doc id, piece, start, length, ids, ids_crc32, sequence_id, offset)``:
+    Returns ``(id_col, piece, start, length, ids, ids_crc32, sequence_id, offset)``:
     where each piece comes from, its token ids (see :func:`tokenize_pieces`) with a
     checksum, and where they go.  A sequence is its pieces' ids in order of ``offset``.
+    The same documents get the same places in every run.  ``docs`` is read twice, first
+    for the size of its texts.
     """
-    pieces = tokenize_pieces(docs, vocabulary_path, end_id, capacity, **columns)
-    # With their ids, 25,000 pieces of 1024 tokens are 100 MB, which a task sorts in memory.
-    return best_fit_pack(pieces.withColumn("ids_crc32", F.crc32("ids")), capacity, pieces_per_task=25_000)
+    rows = _texts(docs, id_col, text_col)
+    size = F.coalesce(F.octet_length("_text"), F.lit(0)).cast("long") + ROW_BYTES
+    tasks = max(1, math.ceil((rows.agg(F.sum(size)).first()[0] or 0) / TEXT_BYTES_PER_TASK))
+    tokenize = _tokenizer(docs.sparkSession, vocabulary_path, end_id, capacity, id_col)
+
+    def run(batches: Batches) -> Batches:
+        return _placed(tokenize(batches), capacity, MAX_OPEN, tasks)
+
+    packed = _dealt(rows, tasks).mapInArrow(run, f"{_piece_schema(rows, id_col)}, sequence_id long, offset long")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select(f"`{id_col}`", "piece", "start", "length", "ids", checksum, "sequence_id", "offset")
